@@ -144,13 +144,13 @@ def publish_by_year(spark: SparkSession, domains: dict[str, DataFrame], root: st
     for name, records in domains.items():
         data = records.withColumn("year", record_year(records))
         yearly = f"{root}/{name}/yearly"
-        (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sheet_id", "year").parquet(yearly))
+        (data.hint("rebalance", "sheet_id", "year").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("sheet_id", "year").parquet(yearly))
         sheets = data.select("sheet_id").distinct()
         stored = spark.read.parquet(yearly).join(sheets, "sheet_id", "left_semi")
         latest = strip_ids(stored.drop("year"))
-        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sheet_id").parquet(f"{root}/{name}/latest"))
+        (latest.hint("rebalance", "sheet_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("sheet_id").parquet(f"{root}/{name}/latest"))
         c = (data.groupBy("sheet_id", "year").agg(F.count(F.lit(1)).alias("record_count"))
              .select(F.lit(name).alias("domain"), "sheet_id", F.col("year").cast("int").alias("year"), "record_count"))
         counts = c if counts is None else counts.unionByName(c)

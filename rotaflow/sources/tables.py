@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 ROSTER_TABLES = (
     "sheet_rows", "sheet_registry", "header_map", "alias_rows", "person_sheet",
@@ -11,9 +12,25 @@ ROSTER_TABLES = (
 )
 
 
+# Sheet exports are read with this fixed schema, never an inferred one.
+SHEET_ROWS_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("sheet_id", T.LongType()),
+    T.StructField("row_no", T.IntegerType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("exported_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
+FIXED_SCHEMAS = {"sheet_rows": SHEET_ROWS_SCHEMA}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir/name.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in FIXED_SCHEMAS:
+        reader = reader.schema(FIXED_SCHEMAS[name])
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
