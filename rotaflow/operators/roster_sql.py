@@ -184,3 +184,45 @@ FROM asg"""
 
 ALIAS_DIM_SQL = "WITH " + ROSTER_CTES + """
 SELECT match_key, person_id, display_name, alias_row FROM alias_dim"""
+
+
+def strict_date(x: str) -> str:
+    t = blank_trim(x)
+    return f"(CASE WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_cast({t} AS DATE) END)"
+
+
+# Shared derived steps used by the statements of the other jobs.
+DERIVED_CTES = f"""
+sermons AS (
+  SELECT c.sheet_id, c.source_row, c.service_date, c.service_week, c.service_slot,
+         c.sermon_title AS title, c.series, c.scripture, c.catechism, c.songs,
+         coalesce(p.person_id, '') AS preacher_id, coalesce(p.person_name, '') AS preacher_name,
+         coalesce(r.person_id, '') AS reading_id, coalesce(r.person_name, '') AS reading_name
+  FROM clean c
+  LEFT JOIN asg p ON p.sheet_id = c.sheet_id AND p.source_row = c.source_row AND p.slot = 'preacher'
+  LEFT JOIN asg r ON r.sheet_id = c.sheet_id AND r.source_row = c.source_row AND r.slot = 'reading'),
+svc AS (SELECT * FROM asg WHERE in_all AND service_date IS NOT NULL),
+meta AS (
+  SELECT person_id, arg_max(person_name, meta_row) AS person_name,
+         arg_max(family_group, meta_row) AS family_group, arg_max(unavailable_start, meta_row) AS unavailable_start,
+         arg_max(unavailable_end, meta_row) AS unavailable_end,
+         arg_max(unavailable_reason, meta_row) AS unavailable_reason, arg_max(notes, meta_row) AS notes,
+         arg_max(updated_at, meta_row) AS updated_at, max(meta_row) AS meta_row
+  FROM (SELECT * EXCLUDE (person_id), {blank_trim('person_id')} AS person_id FROM person_sheet)
+  WHERE person_id <> '' GROUP BY person_id),
+meta_p AS (
+  SELECT *, {blank_trim('family_group')} AS family, {strict_date('unavailable_start')} AS d_start,
+         {strict_date('unavailable_end')} AS d_end, {blank_trim('unavailable_reason')} AS reason
+  FROM meta),
+persons AS (
+  SELECT person_id, arg_min(display_name, alias_row) AS display_name
+  FROM (SELECT alias_row, {blank_trim('person_id')} AS person_id, {blank_trim('display_name')} AS display_name
+        FROM alias_rows) WHERE person_id <> '' AND display_name <> ''
+  GROUP BY person_id)
+"""
+
+
+def with_roster(select: str, extra: str = "") -> str:
+    """A complete statement: the roster steps, shared steps, extra steps, then ``select``."""
+    ctes = ROSTER_CTES + "," + DERIVED_CTES + ("," + extra if extra else "")
+    return "WITH " + ctes + "\n" + select
