@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rotaflow import config
 from rotaflow.operators.scheduling import next_sunday, sunday_on_or_before
-from rotaflow.operators.stats import in_month
+from rotaflow.operators.stats import in_month, role_counts
 
 
 def service_rows(assignments: DataFrame) -> DataFrame:
@@ -284,10 +284,9 @@ def recent_role_mix(assignments: DataFrame, end, weeks: int = 4) -> DataFrame:
     a = service_rows(assignments).filter(F.col("service_date").between(F.date_sub(day, 7 * weeks), day))
     per = a.groupBy("sheet_id", "person_id", "role").agg(F.count(F.lit(1)).alias("n"))
     return (per.groupBy("sheet_id", "person_id")
-            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("role", "n")))).alias("roles"),
-                 F.count(F.lit(1)).alias("k"))
+            .agg(role_counts().alias("roles"))
             .select("sheet_id", "person_id", "roles",
-                    F.when(F.col("k") == 1, "fixed").otherwise("rotating").alias("pattern")))
+                    F.when(F.size("roles") == 1, "fixed").otherwise("rotating").alias("pattern")))
 
 
 def serving_streaks(assignments: DataFrame, as_of) -> DataFrame:

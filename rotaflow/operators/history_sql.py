@@ -16,7 +16,7 @@ FROM (
          avg(m.n) FILTER (WHERE m.rk <= 3) AS recent_mean, any_value(r.roles) AS roles
   FROM (SELECT *, row_number() OVER (PARTITION BY sheet_id, person_id ORDER BY month DESC) AS rk
         FROM (SELECT sheet_id, person_id, date_trunc('month', service_date) AS month, count(*) AS n FROM svc GROUP BY ALL)) m
-  JOIN (SELECT sheet_id, person_id, list_sort(list(DISTINCT role)) AS roles FROM svc GROUP BY ALL) r
+  JOIN (SELECT sheet_id, person_id, coalesce(list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)), []) AS roles FROM svc GROUP BY ALL) r
     ON r.sheet_id = m.sheet_id AND r.person_id = m.person_id
   GROUP BY m.sheet_id, m.person_id)""")
 
@@ -63,7 +63,7 @@ GROUP BY r.sheet_id, r.role, r.slots, r.people, r.busiest""",
 
 MULTI_ROLE_PEOPLE_SQL = with_roster("""
 SELECT sheet_id, person_id, roles, CAST(3 * len(roles) AS INTEGER) AS score
-FROM (SELECT sheet_id, person_id, list_sort(list(DISTINCT role)) AS roles FROM svc GROUP BY ALL)
+FROM (SELECT sheet_id, person_id, coalesce(list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)), []) AS roles FROM svc GROUP BY ALL)
 WHERE len(roles) >= 2""")
 
 WORKLOAD_DISTRIBUTION_SQL = with_roster("""
@@ -105,7 +105,7 @@ JOIN (SELECT sheet_id, count(DISTINCT date_trunc('month', service_date)) AS mont
 GROUP BY p.sheet_id, p.scope""", extra="y AS (SELECT * FROM svc WHERE year(service_date) = 2025)")
 
 DOUBLE_BOOKINGS_SQL = with_roster("""
-SELECT * FROM (SELECT sheet_id, service_date, person_id, list_sort(list(DISTINCT role)) AS roles, count(*) AS slots
+SELECT * FROM (SELECT sheet_id, service_date, person_id, coalesce(list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)), []) AS roles, count(*) AS slots
                FROM svc GROUP BY ALL) WHERE len(roles) >= 2""")
 
 SCRIPTURE_BOOKS_SQL = with_roster(r"""
@@ -128,14 +128,14 @@ LEFT JOIN (SELECT sheet_id, arg_min(preacher_name, (-n, preacher_name)) AS name,
            GROUP BY sheet_id) t ON t.sheet_id = a.sheet_id""")
 
 CANONICAL_SERVICE_COUNTS_SQL = with_roster("""
-SELECT s.sheet_id, coalesce(p.display_name, s.person_name) AS name, count(*) AS count, list_sort(list(DISTINCT s.role)) AS roles,
+SELECT s.sheet_id, coalesce(p.display_name, s.person_name) AS name, count(*) AS count, coalesce(list_sort(list(DISTINCT s.role) FILTER (WHERE s.role IS NOT NULL)), []) AS roles,
        min(s.service_date) AS first_date, max(s.service_date) AS last_date
 FROM svc s LEFT JOIN persons p ON p.person_id = s.person_id
 WHERE s.role NOT IN ('friday_meal', 'prayer_lead') GROUP BY ALL""")
 
 RECENT_ROLE_MIX_SQL = with_roster(f"""
-SELECT sheet_id, person_id, map_from_entries(list((role, n))) AS roles,
-       CASE WHEN count(*) = 1 THEN 'fixed' ELSE 'rotating' END AS pattern
+SELECT sheet_id, person_id, coalesce(map_from_entries(list((role, n)) FILTER (WHERE role IS NOT NULL)), MAP {{}}) AS roles,
+       CASE WHEN count(*) FILTER (WHERE role IS NOT NULL) = 1 THEN 'fixed' ELSE 'rotating' END AS pattern
 FROM (SELECT sheet_id, person_id, role, count(*) AS n FROM svc
       WHERE service_date BETWEEN {AS_OF} - INTERVAL 28 DAY AND {AS_OF} GROUP BY ALL)
 GROUP BY sheet_id, person_id""")

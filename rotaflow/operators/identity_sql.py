@@ -26,11 +26,11 @@ DISTINCT_PERSONS_SQL = with_roster("""
 SELECT person_id, display_name, count(*) OVER (PARTITION BY display_name) > 1 AS shared_name FROM persons""")
 
 ALIAS_ADD_SQL = """
-WITH ex AS (SELECT alias, arg_min(person_id, alias_row) AS person_id, arg_min(display_name, alias_row) AS display_name
+WITH ex AS (SELECT alias, arg_min_null(person_id, alias_row) AS person_id, arg_min_null(display_name, alias_row) AS display_name
             FROM alias_rows WHERE alias IS NOT NULL GROUP BY alias),
      fr AS (SELECT alias, arg_min(request_id, (requested_at, request_id)) AS rid,
-                   arg_min(person_id, (requested_at, request_id)) AS pid,
-                   arg_min(display_name, (requested_at, request_id)) AS dname
+                   arg_min_null(person_id, (requested_at, request_id)) AS pid,
+                   arg_min_null(display_name, (requested_at, request_id)) AS dname
             FROM alias_requests GROUP BY alias)
 SELECT r.request_id,
        CASE WHEN ex.alias IS NOT NULL OR fr.rid <> r.request_id THEN 'exists' ELSE 'added' END AS status,
@@ -40,7 +40,7 @@ SELECT r.request_id,
 FROM alias_requests r LEFT JOIN ex ON ex.alias = r.alias LEFT JOIN fr ON fr.alias = r.alias"""
 
 PERSON_MERGE_SQL = """
-WITH ids AS (SELECT person_id, arg_min(display_name, alias_row) AS first_name, count(*) AS n
+WITH ids AS (SELECT person_id, arg_min_null(display_name, alias_row) AS first_name, count(*) AS n
              FROM alias_rows WHERE person_id IS NOT NULL GROUP BY person_id),
      mentions AS (SELECT pid, count(DISTINCT merge_id) AS k FROM (
                     SELECT merge_id, source_person_id AS pid FROM person_merges

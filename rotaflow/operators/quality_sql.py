@@ -93,9 +93,9 @@ counted AS (
   WHERE r.reason <> 'reset' AND (s.reset_at IS NULL OR (r.run_ts, r.run_id) > s.reset_at)),
 agg AS (
   SELECT sheet_id, count(*) AS run_count, max(run_ts) AS last_run_ts,
-         arg_max(run_ts, (run_ts, run_id)) FILTER (WHERE success) AS last_success_ts,
-         arg_max(hash, (run_ts, run_id)) FILTER (WHERE success) AS last_hash,
-         arg_max(row_count, (run_ts, run_id)) FILTER (WHERE success) AS last_row_count,
+         arg_max_null(run_ts, (run_ts, run_id)) FILTER (WHERE success) AS last_success_ts,
+         arg_max_null(hash, (run_ts, run_id)) FILTER (WHERE success) AS last_hash,
+         arg_max_null(row_count, (run_ts, run_id)) FILTER (WHERE success) AS last_row_count,
          count(*) FILTER (WHERE success = false) AS failures
   FROM counted GROUP BY sheet_id)
 SELECT s.sheet_id, coalesce(a.run_count, 0) AS run_count, a.last_run_ts, a.last_success_ts, a.last_hash, a.last_row_count,

@@ -203,11 +203,11 @@ sermons AS (
   LEFT JOIN asg r ON r.sheet_id = c.sheet_id AND r.source_row = c.source_row AND r.slot = 'reading'),
 svc AS (SELECT * FROM asg WHERE in_all AND service_date IS NOT NULL),
 meta AS (
-  SELECT person_id, arg_max(person_name, meta_row) AS person_name,
-         arg_max(family_group, meta_row) AS family_group, arg_max(unavailable_start, meta_row) AS unavailable_start,
-         arg_max(unavailable_end, meta_row) AS unavailable_end,
-         arg_max(unavailable_reason, meta_row) AS unavailable_reason, arg_max(notes, meta_row) AS notes,
-         arg_max(updated_at, meta_row) AS updated_at, max(meta_row) AS meta_row
+  SELECT person_id, arg_max_null(person_name, meta_row) AS person_name,
+         arg_max_null(family_group, meta_row) AS family_group, arg_max_null(unavailable_start, meta_row) AS unavailable_start,
+         arg_max_null(unavailable_end, meta_row) AS unavailable_end,
+         arg_max_null(unavailable_reason, meta_row) AS unavailable_reason, arg_max_null(notes, meta_row) AS notes,
+         arg_max_null(updated_at, meta_row) AS updated_at, max(meta_row) AS meta_row
   FROM (SELECT * EXCLUDE (person_id), {blank_trim('person_id')} AS person_id FROM person_sheet)
   WHERE person_id <> '' GROUP BY person_id),
 meta_p AS (

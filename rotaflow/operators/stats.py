@@ -70,13 +70,20 @@ def preacher_stats(sermons: DataFrame, year=None) -> DataFrame:
                  F.min("service_date").alias("first_date"), F.max("service_date").alias("last_date")))
 
 
+def role_counts() -> Column:
+    """Aggregate of (role, n) rows into a role -> count map; a slot configured
+    without a role contributes no entry."""
+    entries = F.filter(F.collect_list(F.struct("role", "n")), lambda x: x["role"].isNotNull())
+    return F.map_from_entries(F.array_sort(entries))
+
+
 def volunteer_stats(assignments: DataFrame, year=None) -> DataFrame:
     """Per sheet and person over core roles: name of the earliest row, slots,
     distinct dates, role counts, date range and first row seen."""
     a = assignments.filter(F.col("in_core") & _in_year(year))
     key = ["sheet_id", "person_id"]
     roles = (a.groupBy(*key, "role").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy(*key).agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("role", "n")))).alias("roles")))
+             .groupBy(*key).agg(role_counts().alias("roles")))
     main = (a.groupBy(*key)
             .agg(F.min_by("person_name", F.struct("source_row", "slot_order")).alias("person_name"),
                  F.count(F.lit(1)).alias("slots"),

@@ -41,7 +41,7 @@ SELECT a.sheet_id, a.person_id, arg_min(a.person_name, a.source_row * 100 + a.sl
        count(*) AS slots, count(DISTINCT a.service_date) AS dates, any_value(r.roles) AS roles,
        min(a.service_date) AS first_date, max(a.service_date) AS last_date, min(a.source_row) AS first_seen
 FROM asg a
-JOIN (SELECT sheet_id, person_id, map_from_entries(list((role, n))) AS roles
+JOIN (SELECT sheet_id, person_id, coalesce(map_from_entries(list((role, n)) FILTER (WHERE role IS NOT NULL)), MAP {}) AS roles
       FROM (SELECT sheet_id, person_id, role, count(*) AS n FROM asg WHERE in_core GROUP BY ALL)
       GROUP BY sheet_id, person_id) r ON r.sheet_id = a.sheet_id AND r.person_id = a.person_id
 WHERE a.in_core GROUP BY a.sheet_id, a.person_id""")

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from rotaflow.functions.text import is_blank, utrim
 
-_EMPTY_INT_ARRAY = F.array().cast("array<int>")
+
+
+def _empty_ints() -> Column:
+    return F.array().cast("array<int>")
 
 
 def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def header_layouts(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
     heads = _header_rows(sheet_rows, registry)
     width = F.greatest(F.size(F.coalesce("top_row", F.array())),
                        F.size(F.coalesce("name_row", F.array())))
-    idx = F.when(F.col("width") > 0, F.sequence(F.lit(0), F.col("width") - 1)).otherwise(_EMPTY_INT_ARRAY)
+    idx = F.when(F.col("width") > 0, F.sequence(F.lit(0), F.col("width") - 1)).otherwise(_empty_ints())
 
     def header(i: Column) -> Column:
         name = utrim(F.get(F.col("name_row"), i))
@@ -121,7 +124,7 @@ def field_layouts(layouts: DataFrame, header_map: DataFrame) -> DataFrame:
 def pick_value(cols: Column, cells: Column | None = None) -> Column:
     """The leftmost non-blank raw cell among ``cols`` (a placeholder counts), else ''."""
     cells = F.col("cells") if cells is None else cells
-    values = F.transform(F.coalesce(cols, _EMPTY_INT_ARRAY), lambda i: F.get(cells, i))
+    values = F.transform(F.coalesce(cols, _empty_ints()), lambda i: F.get(cells, i))
     return F.coalesce(F.get(F.filter(values, lambda v: ~is_blank(v)), 0), F.lit(""))
 
 
@@ -146,7 +149,7 @@ def sheet_cells(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Every data-row cell of every export, with its column's header and department."""
     layouts = header_layouts(sheet_rows, registry)
     rows = data_rows(sheet_rows, layouts)
-    idx = F.when(F.col("width") > 0, F.sequence(F.lit(0), F.col("width") - 1)).otherwise(_EMPTY_INT_ARRAY)
+    idx = F.when(F.col("width") > 0, F.sequence(F.lit(0), F.col("width") - 1)).otherwise(_empty_ints())
     return (rows.select("snapshot_id", "sheet_id", "row_no", "data_row", "cells", "headers", "departments",
                         F.explode(idx).alias("i"))
             .select("snapshot_id", "sheet_id", F.col("row_no").cast("int").alias("row_no"), "data_row",
