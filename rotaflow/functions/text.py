@@ -32,8 +32,8 @@ def blank_trim(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True for NULL, '' or white space only."""
-    return blank_trim(c) == F.lit("")
+    """True for NULL, '' or white space only (no non-space character found)."""
+    return ~F.coalesce(_col(c), F.lit("")).rlike(r"(?U)\S")
 
 
 def clean_text(c: Column | str) -> Column:

@@ -70,6 +70,25 @@ def validation_summary(clean: DataFrame, issues: DataFrame) -> DataFrame:
                     (F.coalesce("error_rows", z) == 0).alias("passed"))
 
 
+def validation_summary_of_clean(clean: DataFrame) -> DataFrame:
+    """The same summary as ``validation_summary`` computed in one pass.
+
+    A row has at most one error (no date text, or a date text that is no
+    real date: both mean a NULL service date), and its duplicate warning
+    depends only on its (date text, slot) group. So one partial aggregate by
+    (sheet, date text, slot) and one by sheet give every count.
+    """
+    groups = (clean.groupBy("sheet_id", "service_date_text", "service_slot")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("service_date").isNull()).alias("errors")))
+    dup = F.when(F.col("n") > 1, F.col("n")).otherwise(F.lit(0))
+    per_sheet = (groups.groupBy("sheet_id")
+                 .agg(F.sum("n").cast("bigint").alias("total_rows"), F.sum("errors").cast("bigint").alias("error_rows"),
+                      F.sum(dup).cast("bigint").alias("warning_rows")))
+    return per_sheet.select("sheet_id", "total_rows", (F.col("total_rows") - F.col("error_rows")).alias("valid_rows"),
+                            "error_rows", "warning_rows", F.col("warning_rows").alias("duplicate_rows"),
+                            (F.col("error_rows") == 0).alias("passed"))
+
+
 def issue_samples(issues: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` issues per sheet and field (by row, then rule) and how
     many were left out. ``row_number() <= n`` lets Spark cut each group to n

@@ -33,9 +33,9 @@ def roster_rows(sheet_rows: DataFrame, registry: DataFrame, header_map: DataFram
     plus ``raw_<field>`` for each content field and the parsed service date.
     """
     current = current_exports(sheet_rows).select("snapshot_id")
-    layouts = header_layouts(sheet_rows.join(current, "snapshot_id", "left_semi"), registry)
-    layouts = field_layouts(layouts, header_map)
-    rows = data_rows(sheet_rows, layouts)
+    exported = sheet_rows.join(current, "snapshot_id", "left_semi")
+    layouts = field_layouts(header_layouts(exported, registry), header_map)
+    rows = data_rows(exported, layouts, restrict=False)
     rows = rows.select("sheet_id", "snapshot_id", (F.col("data_row") + 1).cast("int").alias("source_row"),
                        "cells", "slots",
                        *[content_value(f).alias("raw_" + f) for f in CONTENT_FIELDS])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,14 @@ class RosterContext:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return roster.roster_rows(self.t.sheet_rows, self.t.sheet_registry, self.t.header_map)
+        """Decoded roster rows of the current exports.
+
+        Kept (memory, spilling to disk) for the life of the job because the
+        clean roster, the assignments and every derived branch read them;
+        a lost block is recomputed from lineage.
+        """
+        rows = roster.roster_rows(self.t.sheet_rows, self.t.sheet_registry, self.t.header_map)
+        return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -61,8 +61,7 @@ def roster_issues(spark, base_dir):
 
 def validation_summary(spark, base_dir):
     """Per-sheet validation summary."""
-    c = _ctx(spark, base_dir)
-    return quality.validation_summary(c.clean, quality.roster_issues(c.clean))
+    return quality.validation_summary_of_clean(_ctx(spark, base_dir).clean)
 
 
 def issue_samples(spark, base_dir, n: int = 10):
@@ -115,7 +114,7 @@ def sheet_quality_report(spark, base_dir):
     t = c.t
     drift = quality.schema_drift(t.sheet_rows, t.sheet_registry, t.header_map)
     changes = quality.snapshot_changes(quality.snapshot_fingerprints(t.sheet_rows, t.sheet_registry))
-    summary = quality.validation_summary(c.clean, quality.roster_issues(c.clean))
+    summary = quality.validation_summary_of_clean(c.clean)
     return reports.sheet_quality_report(c.current, drift, changes, summary)
 
 

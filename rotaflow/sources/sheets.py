@@ -133,13 +133,17 @@ def content_value(field: str) -> Column:
     return pick_value(F.try_element_at(F.col("content"), F.lit(field)))
 
 
-def data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def data_rows(sheet_rows: DataFrame, layouts: DataFrame, restrict: bool = True) -> DataFrame:
     """Data rows of the exports in ``layouts``, each carrying its export's layout.
 
     data_row counts data rows from 1: exports are complete, so it is the sheet
-    row number less the header rows. Wholly empty rows are kept.
+    row number less the header rows. Wholly empty rows are kept. With
+    ``restrict=False`` the caller has already limited ``sheet_rows`` to the
+    exports of ``layouts``, and repeated deliveries are dropped directly.
     """
-    rows = distinct_rows(sheet_rows.join(layouts.select("snapshot_id"), "snapshot_id", "left_semi"))
+    if restrict:
+        sheet_rows = sheet_rows.join(layouts.select("snapshot_id"), "snapshot_id", "left_semi")
+    rows = distinct_rows(sheet_rows)
     return (rows.join(layouts.drop("sheet_id"), "snapshot_id")
             .filter(F.col("row_no") > F.col("header_rows"))
             .withColumn("data_row", (F.col("row_no") - F.col("header_rows")).cast("int")))
