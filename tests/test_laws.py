@@ -109,8 +109,7 @@ def test_publish_counts_and_slices(spark, small_dir, scratch_dir):
     assert per_domain["sermon"] == clean.count() == per_domain["volunteer"]
     assert per_domain["worship"] == clean.filter("service_date_text <> ''").count()
     latest = spark.read.parquet(os.path.join(root, "sermon", "latest"))
-    assert dict(latest.schema["preacher"].dataType.jsonValue()) == {"type": "string"} or \
-        latest.schema["preacher"].dataType.simpleString() == "string"
+    assert latest.schema["preacher"].dataType.simpleString() == "string", "latest keeps names only"
     before = spark.read.parquet(os.path.join(root, "sermon", "yearly")).count()
     one_sheet = jobs.sermon_domain(spark, small_dir).filter(F.col("sheet_id") == clean.first()["sheet_id"])
     writers.publish_by_year(spark, {"sermon": one_sheet}, root)
