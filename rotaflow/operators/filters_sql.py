@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the filter, lookup and report jobs, with their
 default parameters."""
 
-from rotaflow.operators.roster_sql import with_roster
+from rotaflow.operators.roster_sql import match_key, with_roster
 from rotaflow.operators.stats_sql import MONTH_VACANCY_CTES
 
 ROSTER_QUERY_SQL = with_roster("""
@@ -84,3 +84,26 @@ SELECT sheet_id, source_row, service_date, service_week, service_slot,
             THEN list_transform(string_split(songs[1], '，'), lambda s: regexp_replace(s, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
             ELSE songs END AS songs
 FROM sermons""")
+
+
+def _member(alias: str, role: str | None) -> str:
+    name = f"coalesce(d_{alias}.display_name, {alias}.person_name)"
+    fields = f"'id': {alias}.person_id, 'name': {name}" + (f", 'role': '{role}'" if role else "")
+    return f"CASE WHEN {alias}.person_id IS NOT NULL THEN {{{fields}}} END"
+
+
+def _slot_join(alias: str, slot: str) -> str:
+    return (f"LEFT JOIN asg {alias} ON {alias}.sheet_id = c.sheet_id AND {alias}.source_row = c.source_row "
+            f"AND {alias}.slot = '{slot}' "
+            f"LEFT JOIN alias_dim d_{alias} ON d_{alias}.match_key = {match_key(alias + '.person_name')}")
+
+
+WORSHIP_DOMAIN_SQL = with_roster(
+    "SELECT c.sheet_id, c.source_row, c.service_date_text AS date, "
+    f"list_filter([{_member('l', 'lead')}, {_member('t1', 'vocalist')}, {_member('t2', 'vocalist')}], "
+    "lambda m: m IS NOT NULL) AS worship_team, "
+    f"{_member('p', None)} AS pianist, c.songs "
+    "FROM clean c "
+    + " ".join(_slot_join(a, s) for a, s in (("l", "worship_lead"), ("t1", "worship_team_1"),
+                                             ("t2", "worship_team_2"), ("p", "pianist")))
+    + " WHERE c.service_date_text <> ''")

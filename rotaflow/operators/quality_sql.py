@@ -105,3 +105,9 @@ FROM (SELECT DISTINCT sheet_id FROM run_log) s LEFT JOIN agg a ON a.sheet_id = s
 ROLE_WHITELIST_CHECK_SQL = with_roster("""
 SELECT sheet_id, source_row, slot, role, person_id FROM asg
 WHERE role NOT IN ('worship_lead', 'worship_team', 'pianist', 'audio', 'video', 'propresenter_play', 'propresenter_update')""")
+
+SHEET_CELLS_SQL = "WITH " + ROSTER_CTES + """
+SELECT d.snapshot_id, d.sheet_id, d.row_no, CAST(d.row_no - h.hr AS INTEGER) AS data_row, CAST(c.i AS INTEGER) AS col_no,
+       c.header, c.department, coalesce(d.cells[c.i], '') AS value
+FROM rows_d d JOIN hdr h ON h.snapshot_id = d.snapshot_id JOIN cols c ON c.snapshot_id = d.snapshot_id
+WHERE d.row_no > h.hr"""

@@ -84,22 +84,22 @@ def weekly_previews(sermons: DataFrame, volunteers: DataFrame, sheets: DataFrame
         return F.concat_ws("\n", _heading(F.lit(title), fmt, 3),
                            F.when(present, body).otherwise(_item(title, pending, fmt)))
 
-    sermon = section("sermon", F.col("s").isNotNull(), [
-        _item("title", F.col("s.sermon.title"), fmt), _item("series", F.col("s.sermon.series"), fmt),
-        _item("scripture", F.col("s.sermon.scripture"), fmt),
+    sermon = section(L["sermon"], F.col("s").isNotNull(), [
+        _item(L["sermon_title"], F.col("s.sermon.title"), fmt), _item(L["series"], F.col("s.sermon.series"), fmt),
+        _item(L["scripture"], F.col("s.sermon.scripture"), fmt),
         _item(L["preacher"], F.col("s.preacher.name"), fmt), _item(L["reading"], F.col("s.reading.name"), fmt),
-        _item("songs", F.array_join(F.col("s.songs"), ", "), fmt)])
-    worship = section("worship", F.col("v").isNotNull(), [
+        _item(L["songs"], F.array_join(F.col("s.songs"), ", "), fmt)])
+    worship = section(L["worship"], F.col("v").isNotNull(), [
         _item(L["worship_lead"], F.col("v.worship.lead.name"), fmt),
         _item(L["worship_team"], _names(F.col("v.worship.team")), fmt),
         _item(L["pianist"], F.col("v.worship.pianist.name"), fmt)])
-    technical = section("technical", F.col("v").isNotNull(), [
+    technical = section(L["technical"], F.col("v").isNotNull(), [
         _item(L[r], F.col(f"v.technical.{r}.name"), fmt)
         for r in ("audio", "video", "propresenter_play", "propresenter_update", "video_editor")])
-    education = section("education", F.col("v").isNotNull(), [
+    education = section(L["education"], F.col("v").isNotNull(), [
         _item(L["friday_child_ministry"], F.col("v.education.friday_child_ministry.name"), fmt),
         _item(L["sunday_child_assistant"], _names(F.col("v.education.sunday_child_assistants")), fmt)])
-    outreach = section("outreach", F.col("v").isNotNull(), [
+    outreach = section(L.get("outreach", "outreach"), F.col("v").isNotNull(), [
         _item(L["newcomer_reception"], F.concat_ws(", ", F.col("v.outreach.newcomer_reception_1.name"),
                                                    F.col("v.outreach.newcomer_reception_2.name")), fmt)])
     title = _heading(F.date_format("service_date", "yyyy-MM-dd"), fmt, 2)

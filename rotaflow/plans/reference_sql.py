@@ -81,4 +81,6 @@ def reference_sql() -> dict[str, str]:
         "month_planning_report": filters_sql.MONTH_PLANNING_REPORT_SQL,
         "domain_metadata": filters_sql.DOMAIN_METADATA_SQL,
         "sermon_domain": filters_sql.SERMON_DOMAIN_SQL,
+        "worship_domain": filters_sql.WORSHIP_DOMAIN_SQL,
+        "sheet_cells": quality_sql.SHEET_CELLS_SQL,
     }

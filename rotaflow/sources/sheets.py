@@ -21,8 +21,14 @@ def _empty_ints() -> Column:
 
 
 def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
-    """One row per (snapshot_id, row_no): repeated deliveries are identical copies."""
-    return sheet_rows.dropDuplicates(["snapshot_id", "row_no"])
+    """One row per (snapshot_id, row_no).
+
+    Rows sharing (snapshot_id, row_no) are identical copies of one delivery,
+    so a plain ``distinct`` removes them: a hash aggregate on the whole row,
+    partial before the shuffle, with no per-group buffer of the cells array
+    (``dropDuplicates`` would keep a first() buffer and sort instead).
+    """
+    return sheet_rows.distinct()
 
 
 def exports(sheet_rows: DataFrame) -> DataFrame:
@@ -49,8 +55,9 @@ def _header_rows(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
              .withColumn("header_rows", hr)
              .filter(F.col("row_no") <= F.col("header_rows"))
              .groupBy("snapshot_id", "sheet_id", "header_rows")
-             .agg(F.max(F.when(F.col("row_no") == 1, F.col("cells"))).alias("r1"),
-                  F.max(F.when(F.col("row_no") == 2, F.col("cells"))).alias("r2")))
+             .agg(F.collect_list(F.struct("row_no", "cells")).alias("hr_rows"))
+             .withColumn("r1", F.get(F.filter("hr_rows", lambda r: r["row_no"] == 1), 0)["cells"])
+             .withColumn("r2", F.get(F.filter("hr_rows", lambda r: r["row_no"] == 2), 0)["cells"]))
     two = F.col("header_rows") == 2
     return heads.select(
         "snapshot_id", "sheet_id", "header_rows",
