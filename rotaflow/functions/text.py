@@ -22,8 +22,12 @@ def _col(c: Column | str) -> Column:
 
 
 def utrim(c: Column | str) -> Column:
-    """Trim Unicode white space from both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _LEADING_TRAILING_WS, "")
+    """Trim Unicode white space from both ends; NULL stays NULL.
+
+    ``btrim`` with the explicit white-space set is a character scan, not a
+    regular expression, so it is cheap on every cell.
+    """
+    return F.btrim(_col(c), F.lit(config.WHITE_SPACE))
 
 
 def blank_trim(c: Column | str) -> Column:
@@ -32,8 +36,8 @@ def blank_trim(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True for NULL, '' or white space only (no non-space character found)."""
-    return ~F.coalesce(_col(c), F.lit("")).rlike(r"(?U)\S")
+    """True for NULL, '' or white space only."""
+    return blank_trim(c) == F.lit("")
 
 
 def clean_text(c: Column | str) -> Column:
@@ -48,10 +52,13 @@ def match_key(c: Column | str) -> Column:
     Dates written before, between or after name parts are removed, then all
     white space, then the text is lower-cased.
     """
-    k = F.coalesce(_col(c), F.lit(""))
+    text = F.coalesce(_col(c), F.lit(""))
+    k = text
     for pattern in config.NAME_DATE_PATTERNS:
         k = F.regexp_replace(k, "(?U)" + pattern, " ")
-    return F.lower(F.regexp_replace(k, _WS_RUN, ""))
+    # Every date pattern needs a digit; most names have none and skip the chain.
+    undated = F.when(text.rlike(r"(?U)\d"), k).otherwise(text)
+    return F.lower(F.regexp_replace(undated, _WS_RUN, ""))
 
 
 def display_name(c: Column | str) -> Column:

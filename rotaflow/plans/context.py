@@ -54,7 +54,9 @@ class RosterContext:
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return roster.assignments(self.rows, self.t.alias_rows)
+        """The assignment fact table, kept like ``rows``: most jobs read it in
+        several branches (per-role and per-person aggregates, joins back)."""
+        return roster.assignments(self.rows, self.t.alias_rows).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def persons(self) -> DataFrame:
