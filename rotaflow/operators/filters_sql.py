@@ -107,3 +107,24 @@ WORSHIP_DOMAIN_SQL = with_roster(
     + " ".join(_slot_join(a, s) for a, s in (("l", "worship_lead"), ("t1", "worship_team_1"),
                                              ("t2", "worship_team_2"), ("p", "pianist")))
     + " WHERE c.service_date_text <> ''")
+
+LEGACY_DOMAIN_MERGE_SQL = r"""
+WITH d AS (SELECT *, json_valid(body) AS ok FROM legacy_docs),
+recs AS (
+  SELECT sheet_id, domain,
+         unnest(CASE WHEN json_type(body, '$.sermons') = 'ARRAY' THEN json_extract(body, '$.sermons[*]')
+                     WHEN json_type(body, '$.volunteers') = 'ARRAY' THEN json_extract(body, '$.volunteers[*]')
+                     ELSE [] END) AS r
+  FROM d WHERE ok),
+dated AS (
+  SELECT sheet_id, domain,
+         try_cast(nullif(regexp_replace(coalesce(json_extract_string(r, '$.service_date'), ''),
+                                        '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS DATE) AS d
+  FROM recs)
+SELECT f.sheet_id, f.domain, f.files_read, f.files_skipped, coalesce(c.record_count, 0) AS record_count,
+       c.first_date, c.last_date, f.years
+FROM (SELECT sheet_id, domain, count(*) FILTER (WHERE ok) AS files_read, count(*) FILTER (WHERE NOT ok) AS files_skipped,
+             coalesce(list_sort(list(DISTINCT year) FILTER (WHERE ok)), []) AS years
+      FROM d GROUP BY sheet_id, domain) f
+LEFT JOIN (SELECT sheet_id, domain, count(*) AS record_count, min(d) AS first_date, max(d) AS last_date
+           FROM dated GROUP BY sheet_id, domain) c ON c.sheet_id = f.sheet_id AND c.domain = f.domain"""

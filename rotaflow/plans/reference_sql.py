@@ -83,4 +83,5 @@ def reference_sql() -> dict[str, str]:
         "sermon_domain": filters_sql.SERMON_DOMAIN_SQL,
         "worship_domain": filters_sql.WORSHIP_DOMAIN_SQL,
         "sheet_cells": quality_sql.SHEET_CELLS_SQL,
+        "legacy_domain_merge": filters_sql.LEGACY_DOMAIN_MERGE_SQL,
     }
