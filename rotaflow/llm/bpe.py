@@ -30,21 +30,29 @@ from tokenizers import Tokenizer
 _BLANK = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 _RUN = re.compile(f"[^{_BLANK}]+")
 _END = "\x00"              # stands for the vocabulary's mark at the end of a word
-REMEMBERED = 500_000       # runs of text, and words, whose ids a task keeps at hand
+REMEMBERED = 500_000       # runs of text, and words in them, whose ids a task keeps at hand
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte: itself if printable, else the next one from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
 class WordVocabulary:
-    """A vocabulary with its merges, ready to encode and decode."""
+    """A vocabulary with its merges, ready to encode."""
 
     def __init__(self, content: str):
         spec = json.loads(content)
         model, mark = spec["model"], spec["model"]["end_of_word_suffix"]
-        self.texts = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self._added = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
-        self._split_added = re.compile("(" + "|".join(map(re.escape, self._added)) + ")") if self._added else None
-        own = Tokenizer.from_str(content)
+        self._split_added = re.compile("(" + ("|".join(map(re.escape, self._added)) or "(?!)") + ")")
+        # The pattern's classes for letters, numbers and the rest, as far as lower-case Latin-1 goes.
         self._plain_words = re.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-                                       .replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")).findall  # the same in ASCII
+                                       .replace(r"\p{L}", "a-zªµºß-öø-ÿ").replace(r"\p{N}", "0-9²³¹¼½¾").replace(r"\s", " ")).findall
+        self._letters = byte_letters()
+        own = Tokenizer.from_str(content)
         self._normal, self._words = own.normalizer.normalize_str, own.pre_tokenizer.pre_tokenize_str
 
         marked = lambda t: t[:-len(mark)] + _END if t.endswith(mark) else t
@@ -60,8 +68,7 @@ class WordVocabulary:
         self._automaton.make_automaton()
         self._compatible = lru_cache(1 << 18)(self._stay_apart)
         self._edge = lru_cache(None)(self._edge)
-        self.encode_word = lru_cache(REMEMBERED)(self.encode_word)
-        self._runs: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """Parts of a token that touch one of its sides, each with the rank of the merge that ends it."""
@@ -90,11 +97,11 @@ class WordVocabulary:
     def encode_word(self, word: str) -> bytes:
         """Packed ids of one word given in byte letters."""
         marked, compatible = word + _END, self._compatible
-        last: list[str | None] = [None] * len(marked)
+        last: list[str | None] = [None] * len(marked) + [""]  # the empty prefix, found at index -1
         for end, token in self._automaton.iter(marked):
             if last[end] is None:
-                before = end - len(token)
-                if before < 0 or ((known := last[before]) is not None and compatible(known, token)):
+                known = last[end - len(token)]
+                if known == "" or known is not None and compatible(known, token):
                     last[end] = token
         tokens, end = [], len(marked) - 1
         while end >= 0:
@@ -102,43 +109,59 @@ class WordVocabulary:
             end -= len(last[end])
         return b"".join([self._packed[t] for t in reversed(tokens)])
 
-    def _encode_run(self, run: str) -> bytes:
-        parts = self._split_added.split(run) if self._split_added else [run]
-        if len(parts) == 1 and run.isascii() and run.isprintable():
-            return b"".join(map(self.encode_word, self._plain_words(run.lower())))
-        return b"".join([self._added.get(part) or b"".join([self.encode_word(w) for w, _ in self._words(self._normal(part))])
-                         for part in parts])
+    def _learned(self, run: str, plain: bool) -> bytes:
+        """Encode a run of text that isn't known yet; ``plain`` ones are lower-case Latin-1 without special tokens."""
+        known = self._known
+        if not plain:
+            ids = b"".join([self._added.get(part) or b"".join([self.encode_word(w) for w, _ in self._words(self._normal(part))])
+                            for part in self._split_added.split(run)])
+        elif (pieces := self._plain_words(run)) == [run]:
+            ids = self.encode_word(run if run.isascii() and run.isprintable() else "".join([self._letters[b] for b in run.encode()]))
+        else:
+            ids = b"".join([known.get(p) or self._learned(p, True) for p in pieces])
+        if len(known) >= REMEMBERED:
+            known.clear()
+        known[run] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        runs, out = self._runs, []
-        for run in _RUN.findall(text or ""):
-            ids = runs.get(run)
-            if ids is None:
-                if len(runs) >= REMEMBERED:
-                    runs.clear()
-                ids = runs[run] = self._encode_run(run)
-            out.append(ids)
-        return b"".join(out)
+        text, known, plain = text or "", self._known, False
+        try:
+            text.encode("latin-1")
+            lowered = text.lower()
+            if not self._split_added.search(lowered):
+                text, plain = lowered, True
+        except UnicodeEncodeError:
+            pass
+        return b"".join([known.get(run) or self._learned(run, plain) for run in _RUN.findall(text)])
+
+
+class TokenTexts:
+    """The text of each id of a vocabulary."""
+
+    def __init__(self, content: str):
+        spec = json.loads(content)
+        self.texts = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
     def decode(self, ids: bytes | None) -> str:
         """The tokens of packed ids, parted by spaces, as the vocabulary's format has no decoder."""
         return " ".join(map(self.texts.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-@lru_cache(2)
-def vocabulary(content: str) -> WordVocabulary:
+@lru_cache(4)
+def _built(kind: type, content: str) -> WordVocabulary | TokenTexts:
     """The vocabulary of a file's content, built once in each process."""
-    return WordVocabulary(content)
+    return kind(content)
 
 
-def _mapped(docs: DataFrame, vocabulary_file: str, source: str, made: str, kind: str, method: str) -> DataFrame:
+def _mapped(docs: DataFrame, vocabulary_file: str, source: str, made: str, kind: str, user: type, method: str) -> DataFrame:
     with open(vocabulary_file, encoding="utf-8") as f:  # a few MB, sent to each executor once
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     @F.pandas_udf(kind)
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        change = getattr(vocabulary(content.value), method)
+        change = getattr(_built(user, content.value), method)
         for batch in batches:
             yield batch.map(change)
 
@@ -151,9 +174,9 @@ def encoded(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str
     The ids are packed as little-endian unsigned 32-bit integers. Null and blank
     texts have none. Special tokens written in a text get their own ids.
     """
-    return _mapped(docs.withColumn(text, F.coalesce(F.col(text), F.lit(""))), vocabulary_file, text, ids, "binary", "encode")
+    return _mapped(docs.withColumn(text, F.coalesce(F.col(text), F.lit(""))), vocabulary_file, text, ids, "binary", WordVocabulary, "encode")
 
 
 def decoded(docs: DataFrame, vocabulary_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text of packed ids in a column; null and empty ids give an empty text."""
-    return _mapped(docs.withColumn(ids, F.coalesce(F.col(ids), F.lit(b""))), vocabulary_file, ids, text, "string", "decode")
+    return _mapped(docs.withColumn(ids, F.coalesce(F.col(ids), F.lit(b""))), vocabulary_file, ids, text, "string", TokenTexts, "decode")
