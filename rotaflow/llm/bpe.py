@@ -31,6 +31,7 @@ _BLANK = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 _RUN = re.compile(f"[^{_BLANK}]+")
 _END = "\x00"              # stands for the vocabulary's mark at the end of a word
 REMEMBERED = 500_000       # runs of text, and words in them, whose ids a task keeps at hand
+SLICE = 500                # rows converted at once
 
 
 def byte_letters() -> list[str]:
@@ -163,7 +164,8 @@ def _mapped(docs: DataFrame, vocabulary_file: str, source: str, made: str, kind:
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         change = getattr(_built(user, content.value), method)
         for batch in batches:
-            yield batch.map(change)
+            for start in range(0, len(batch), SLICE):  # what is made leaves the process before more is made
+                yield batch.iloc[start:start + SLICE].map(change)
 
     return docs.withColumn(made, convert(F.col(source)))
 
