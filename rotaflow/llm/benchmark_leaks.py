@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotaflow.llm.storage import saved
+
 SHINGLE_WORDS = 5
 #: Largest size of the class in shingles, minima taken, hits asked for. At a containment of 0.75
 #: a class misses fewer than one item in 200,000. The smallest items are compared whole.
@@ -28,18 +30,17 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(F.btrim(text, F.lit(BLANKS))), r"[ \t-\r]+")
 
 
-def _starts(words: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
-
-
-def _shingle(words: Column, at: Column) -> Column:
-    return F.xxhash64(*[F.get(words, at + k) for k in range(SHINGLE_WORDS)])
+def shingled(rows: DataFrame, *keys: str) -> DataFrame:
+    """The hash of each shingle of ``text``, with the key columns of its row."""
+    split = rows.select(*keys, words_of(F.col("text")).alias("w"))
+    places = split.select(*keys, "w", F.explode(F.sequence(F.lit(0), F.greatest(F.size("w") - SHINGLE_WORDS, F.lit(0)))).alias("at"))
+    return places.select(*keys, F.xxhash64(*[F.get("w", F.col("at") + k) for k in range(SHINGLE_WORDS)]).alias("shingle"))
 
 
 def _by_class(size: Column, field: int) -> Column:
     chosen = None
     for limit, *values in reversed(SIZE_CLASSES):
-        value = F.lit(values[field]) if values[field] is not None else None
+        value = F.lit(values[field])
         chosen = value if chosen is None else F.when(size <= limit, value).otherwise(chosen)
     return chosen
 
@@ -55,28 +56,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75) -> Da
     Null and blank texts match nothing. An item of fewer than five words is one
     shingle, which only a document of just these words holds.
     """
-    filled = items.where(F.length(F.btrim("text", F.lit(BLANKS))) > 0)
-    wanted = (filled.select("item_id", F.xxhash64("item_id", "text").alias("item"), words_of(F.col("text")).alias("w"))
-              .select("item_id", "item", F.array_distinct(F.transform(_starts(F.col("w")), lambda i: _shingle(F.col("w"), i)))
-                      .alias("shingles")).dropDuplicates(["item"]).withColumn("size", F.size("shingles")))
+    filled = items.where(F.length(F.btrim("text", F.lit(BLANKS))) > 0).withColumn("item", F.xxhash64("item_id", "text"))
+    wanted = shingled(filled, "item_id", "item").distinct()
+    sizes = wanted.groupBy("item").agg(F.count("*").alias("size"))
     least_first = Window.partitionBy("item").orderBy(F.xxhash64("shingle"), "shingle")
-    hits_asked = F.coalesce(F.when(F.col("size") > SIZE_CLASSES[0][0], _by_class(F.col("size"), 1)),
-                            F.ceil(F.col("size") * threshold)).cast("int")
-    minima = (wanted.select("item", "size", F.explode("shingles").alias("shingle"))
-              .withColumn("place", F.row_number().over(least_first))
+    hits_asked = F.coalesce(_by_class(F.col("size"), 1), F.ceil(F.col("size") * threshold)).cast("int")
+    minima = (wanted.join(sizes, "item").withColumn("place", F.row_number().over(least_first))
               .where(F.col("place") <= _by_class(F.col("size"), 0)).select("item", "shingle", hits_asked.alias("asked")))
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).where("text is not null")
-    held = (texts.select("text_key", words_of(F.col("text")).alias("w"))
-            .select("text_key", "w", F.explode(_starts(F.col("w"))).alias("at"))
-            .select("text_key", _shingle(F.col("w"), F.col("at")).alias("shingle")))
-    likely = (held.join(minima, "shingle").select("text_key", "item", "asked", "shingle").distinct()
+    likely = (shingled(texts, "text_key").join(minima, "shingle").select("text_key", "item", "asked", "shingle").distinct()
               .groupBy("text_key", "item", "asked").count().where("count >= asked").select("text_key", "item"))
-
-    mine = F.transform(_starts(F.col("w")), lambda i: _shingle(F.col("w"), i))
-    return (texts.join(likely, "text_key").join(wanted, "item")
-            .withColumn("w", words_of(F.col("text")))
-            .select("doc_id", "text_key", "item_id", "size",
-                    F.size(F.array_intersect("shingles", mine)).cast("long").alias("n_shared"))
-            .withColumn("containment", F.col("n_shared") / F.col("size"))
-            .where(F.col("n_shared") >= F.ceil(F.col("size") * threshold)).drop("size").distinct())
+    likely = saved(likely, "likely-leaks")
+    leaky = texts.join(likely.select("text_key").distinct(), "text_key", "left_semi")
+    shared = (shingled(leaky, "text_key").join(wanted, "shingle").join(likely, ["text_key", "item"]).distinct()
+              .groupBy("text_key", "item_id", "item").agg(F.count("*").alias("n_shared"))
+              .join(sizes, "item").where(F.col("n_shared") >= F.ceil(F.col("size") * threshold)))
+    return (texts.select("doc_id", "text_key").join(shared, "text_key")
+            .select("doc_id", "text_key", "item_id", "n_shared", (F.col("n_shared") / F.col("size")).alias("containment")).distinct())
