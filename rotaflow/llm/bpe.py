@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 _BLANK = "\t\n\x0b\x0c\r \x85\xa0  -     　"
-_RUN = re.compile(f"[^{_BLANK}]+")
+RUN = re.compile(f"[^{_BLANK}]+")
 _END = "\x00"              # stands for the vocabulary's mark at the end of a word
 REMEMBERED = 500_000       # runs of text, and words in them, whose ids a task keeps at hand
 SLICE = 500                # rows converted at once
@@ -41,6 +41,30 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
+class PlainText:
+    """Splits texts for which a few simple rules give the same words as the vocabulary's own.
+
+    These are the texts in Latin-1 without special tokens.
+    """
+
+    def __init__(self, spec: dict):
+        added = "|".join(re.escape(t["content"]) for t in spec["added_tokens"])
+        self.split_added = re.compile(f"({added or '(?!)'})").split
+        self._has_added = re.compile(added or "(?!)").search
+        # The pattern's classes for letters, numbers and the rest, as far as lower-case Latin-1 goes.
+        self.words = re.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+                                .replace(r"\p{L}", "a-zªµºß-öø-ÿ").replace(r"\p{N}", "0-9²³¹¼½¾").replace(r"\s", " ")).findall
+
+    def lowered(self, text: str) -> str | None:
+        """The text in lower case, or None if it isn't a plain one."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+        text = text.lower()
+        return None if self._has_added(text) else text
+
+
 class WordVocabulary:
     """A vocabulary with its merges, ready to encode."""
 
@@ -48,10 +72,7 @@ class WordVocabulary:
         spec = json.loads(content)
         model, mark = spec["model"], spec["model"]["end_of_word_suffix"]
         self._added = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
-        self._split_added = re.compile("(" + ("|".join(map(re.escape, self._added)) or "(?!)") + ")")
-        # The pattern's classes for letters, numbers and the rest, as far as lower-case Latin-1 goes.
-        self._plain_words = re.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-                                       .replace(r"\p{L}", "a-zªµºß-öø-ÿ").replace(r"\p{N}", "0-9²³¹¼½¾").replace(r"\s", " ")).findall
+        self._plain = PlainText(spec)
         self._letters = byte_letters()
         own = Tokenizer.from_str(content)
         self._normal, self._words = own.normalizer.normalize_str, own.pre_tokenizer.pre_tokenize_str
@@ -115,8 +136,8 @@ class WordVocabulary:
         known = self._known
         if not plain:
             ids = b"".join([self._added.get(part) or b"".join([self.encode_word(w) for w, _ in self._words(self._normal(part))])
-                            for part in self._split_added.split(run)])
-        elif (pieces := self._plain_words(run)) == [run]:
+                            for part in self._plain.split_added(run)])
+        elif (pieces := self._plain.words(run)) == [run]:
             ids = self.encode_word(run if run.isascii() and run.isprintable() else "".join([self._letters[b] for b in run.encode()]))
         else:
             ids = b"".join([known.get(p) or self._learned(p, True) for p in pieces])
@@ -127,15 +148,9 @@ class WordVocabulary:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        text, known, plain = text or "", self._known, False
-        try:
-            text.encode("latin-1")
-            lowered = text.lower()
-            if not self._split_added.search(lowered):
-                text, plain = lowered, True
-        except UnicodeEncodeError:
-            pass
-        return b"".join([known.get(run) or self._learned(run, plain) for run in _RUN.findall(text)])
+        lowered, known = self._plain.lowered(text or ""), self._known
+        plain = lowered is not None
+        return b"".join([known.get(run) or self._learned(run, plain) for run in RUN.findall(lowered if plain else text)])
 
 
 class TokenTexts:

@@ -10,9 +10,7 @@ reader start anywhere in a block and decode all stretches of it at once.
 from __future__ import annotations
 
 import heapq
-import os
-import re
-import zlib
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,50 +18,58 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rotaflow.llm.bpe import RUN, PlainText, byte_letters
+
 MAX_BITS = 20
 STRIDE = 64                # tokens between checkpoints
 BLOCK_TOKENS = 1 << 17     # a block is closed once it has as many
-REMEMBERED = 500_000       # runs of text whose ids a task keeps at hand
-_RUN = re.compile("[^\t\n\x0b\x0c\r \x85\xa0  -     　]+")
-_BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<int>, n_tokens long, bits binary, checkpoints binary")
+REMEMBERED = 700_000       # runs of text, and words in them, whose ids a task keeps at hand
+SLICE = 500                # texts encoded before they leave the process
+_BLOCKS = ("start long, doc_ids array<long>, sizes array<int>, n_tokens long, bits binary, checkpoints binary")
 
 
-class RunEncoder:
-    """Encodes texts with the tokenizers library, each run between white space once.
+class LibraryEncoder:
+    """Encodes texts with the tokenizers library, each word of plain texts once.
 
-    Right for vocabularies that drop white space, where runs don't affect each other.
+    Other texts go to the library as they are.
     """
 
     def __init__(self, content: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(content)
+        self._plain, self._tokenizer = PlainText(json.loads(content)), Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._runs: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed little-endian unsigned 32-bit ids of each text."""
-        known, out = self._runs, []
-        for text in texts:
-            runs = _RUN.findall(text or "")
-            if fresh := list({r for r in runs if r not in known}):
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                    fresh = list(set(runs))
-                found = self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-                known.update((r, np.array(e.ids, "<u4").tobytes()) for r, e in zip(fresh, found))
-            out.append(b"".join(map(known.__getitem__, runs)))
-        return out
+        self._tokens_of = self._tokenizer.model.tokenize
+        self._letters = byte_letters()
+        self._known: dict[str, bytes] = {}
+
+    def _learned(self, run: str) -> bytes:
+        known, words = self._known, self._plain.words(run)
+        if words == [run]:
+            word = run if run.isascii() and run.isprintable() else "".join([self._letters[b] for b in run.encode()])
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self._tokens_of(word)])
+        else:
+            ids = b"".join([known.get(w) or self._learned(w) for w in words])
+        if len(known) >= REMEMBERED:
+            known.clear()
+        known[run] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Packed little-endian unsigned 32-bit ids of a whole text."""
+        lowered, known = self._plain.lowered(text), self._known
+        if lowered is None:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join([known.get(run) or self._learned(run) for run in RUN.findall(lowered)])
 
 
 @lru_cache(2)
-def run_encoder(content: str) -> RunEncoder:
+def library_encoder(content: str) -> LibraryEncoder:
     """The encoder of a vocabulary file's content, built once in each process."""
-    return RunEncoder(content)
+    return LibraryEncoder(content)
 
 
 def code_lengths(counts: np.ndarray) -> np.ndarray:
@@ -134,13 +140,13 @@ class HuffmanCode:
         return out.T.reshape(-1)[:n_tokens]
 
 
-def _blocks(batches: Iterator[pd.DataFrame], code: HuffmanCode) -> Iterator[pd.DataFrame]:
-    part, number, ids, docs, held = TaskContext.get().partitionId(), 0, [], [], 0
+def _blocks(batches: Iterator[pd.DataFrame], code: HuffmanCode, start: int) -> Iterator[pd.DataFrame]:
+    ids, docs, held = [], [], 0
 
     def closed() -> pd.DataFrame:
         joined = np.concatenate(ids)
         bits, checkpoints = code.encode(joined)
-        return pd.DataFrame({"part": [part], "block": [number], "doc_ids": [docs], "sizes": [[len(x) for x in ids]],
+        return pd.DataFrame({"start": [start], "doc_ids": [docs], "sizes": [[len(x) for x in ids]],
                              "n_tokens": [len(joined)], "bits": [bits], "checkpoints": [checkpoints]})
 
     for batch in batches:
@@ -150,7 +156,7 @@ def _blocks(batches: Iterator[pd.DataFrame], code: HuffmanCode) -> Iterator[pd.D
             held += len(ids[-1])
             if held >= BLOCK_TOKENS:
                 yield closed()
-                number, ids, docs, held = number + 1, [], [], 0
+                start, ids, docs, held = start + held, [], [], 0
     if ids:
         yield closed()
 
@@ -168,11 +174,13 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, path:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, pack = run_encoder(content.value), zstandard.ZstdCompressor(1).compress
+        own, pack = library_encoder(content.value), zstandard.ZstdCompressor(1).compress
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [pack(x + end) for x in own.encode(batch["text"])]})
+            for at in range(0, len(batch), SLICE):
+                rows = batch.iloc[at:at + SLICE]
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": [pack(own.encode(t) + end) for t in rows["text"]]})
 
-    ids = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
+    ids = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id")
            .sortWithinPartitions("doc_id").mapInPandas(encode, "doc_id long, ids binary").checkpoint())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,15 +192,22 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, path:
                 counts = more
         found = np.flatnonzero(counts)
         yield pd.DataFrame({"id": found, "n": counts[found]})
+        yield pd.DataFrame({"id": [-1 - TaskContext.get().partitionId()], "n": [counts.sum()]})  # the partition's own total
 
     totals = ids.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(totals["id"].max()) + 1 if len(totals) else 1, np.int64)  # one number for each id of the vocabulary
+    parts, totals = totals[totals["id"] < 0].sort_values("id", ascending=False), totals[totals["id"] >= 0]
+    starts = dict(zip(-1 - parts["id"], parts["n"].cumsum() - parts["n"]))  # one number for each partition
+    counts = np.zeros(int(totals["id"].max()) + 1 if len(totals) else 1, np.int64)  # one for each id of the vocabulary
     counts[totals["id"]] = totals["n"]
     lengths = code_lengths(counts)
     shared = spark.sparkContext.broadcast(lengths)
-    ids.mapInPandas(lambda batches: _blocks(batches, HuffmanCode(shared.value)), _BLOCKS).write.option(
-        "compression", "none").parquet(f"{path}/blocks")
-    spark.createDataFrame(pd.DataFrame({"id": np.arange(len(lengths)), "bits": lengths.astype(int)}), "id long, bits int").coalesce(1).write.parquet(f"{path}/code")
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _blocks(batches, HuffmanCode(shared.value), int(starts.get(TaskContext.get().partitionId(), 0)))
+
+    ids.mapInPandas(blocks, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    code = pd.DataFrame({"id": np.arange(len(lengths)), "bits": lengths.astype(int)})
+    spark.createDataFrame(code, "id long, bits int").coalesce(1).write.parquet(f"{path}/code")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -208,15 +223,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.itertuples():
                 ids = own.decode(row.bits, row.checkpoints, row.n_tokens).astype("<u4")
                 ends = np.cumsum(row.sizes)
-                yield pd.DataFrame({"part": row.part, "block": row.block, "doc_id": pd.array([None if x is None or x != x else int(x) for x in row.doc_ids], "Int64"),
-                                    "before": ends - row.sizes, "ids": [ids[e - n:e].tobytes() for e, n in zip(ends, row.sizes)]})
-
-    blocks = spark.read.parquet(f"{path}/blocks")
-    sizes = blocks.select("part", "block", "n_tokens")
-    ahead = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    parts = (sizes.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # a row for each file
-             .select("part", F.coalesce(F.sum("n").over(ahead(Window.orderBy("part"))), F.lit(0)).alias("part_start")))
-    starts = sizes.join(parts, "part").select("part", "block", (F.col("part_start") + F.coalesce(
-        F.sum("n_tokens").over(ahead(Window.partitionBy("part").orderBy("block"))), F.lit(0))).alias("block_start"))
-    return (blocks.mapInPandas(decode, "part int, block int, doc_id long, before long, ids binary")
-            .join(starts, ["part", "block"]).select("doc_id", (F.col("block_start") + F.col("before")).alias("start"), "ids"))
+                docs = pd.array([None if x is None or x != x else int(x) for x in row.doc_ids], "Int64")
+                yield pd.DataFrame({"doc_id": docs, "start": row.start + ends - row.sizes,
+                                    "ids": [ids[e - n:e].tobytes() for e, n in zip(ends, row.sizes)]})
+
+    return spark.read.parquet(f"{path}/blocks").mapInPandas(decode, "doc_id long, start long, ids binary")
