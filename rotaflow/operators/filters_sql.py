@@ -8,9 +8,7 @@ ROSTER_QUERY_SQL = with_roster("""
 SELECT sheet_id, source_row, service_date, preacher_name, sermon_title FROM (
   SELECT c.sheet_id, c.source_row, c.service_date, coalesce(p.person_name, '') AS preacher_name, c.sermon_title,
          row_number() OVER (PARTITION BY c.sheet_id ORDER BY c.source_row) AS n
-  FROM clean c LEFT JOIN asg p ON p.sheet_id = c.sheet_id AND p.source_row = c.source_row AND p.slot = 'preacher'
-  WHERE c.service_date >= DATE '2025-01-01' AND c.service_date <= DATE '2025-12-31'
-    AND regexp_matches(coalesce(p.person_name, ''), 'e'))
+  FROM clean c LEFT JOIN asg p ON p.sheet_id = c.sheet_id AND p.source_row = c.source_row AND p.slot = 'preacher')
 WHERE n <= 100""")
 
 RECORDS_BY_DATE_SQL = with_roster("""
@@ -30,7 +28,7 @@ WHERE preacher_name <> '' AND contains(lower(preacher_name), 'a')""")
 
 ROSTER_PAGE_SQL = with_roster("""
 SELECT sheet_id, source_row, service_date, (SELECT count(*) FROM clean) AS total
-FROM clean ORDER BY sheet_id, source_row LIMIT 100 OFFSET 10""")
+FROM clean ORDER BY sheet_id, source_row LIMIT 100""")
 
 BUSIEST = """(SELECT arg_min(person_id, (-n, person_id)) FROM
   (SELECT person_id, count(*) AS n FROM asg WHERE in_all GROUP BY person_id))"""

@@ -263,7 +263,7 @@ def canonical_service_counts(assignments: DataFrame, persons: DataFrame, year=No
                              min_count=None, max_count=None) -> DataFrame:
     """Slots per person under the id's current display name, with roles and
     date range; meal and prayer roles are left out."""
-    a = service_rows(assignments).filter(~F.col("role").isin(*config.NON_SERVICE_ROLES))
+    a = service_rows(assignments).filter(~F.coalesce(F.col("role").isin(*config.NON_SERVICE_ROLES), F.lit(False)))
     if year is not None:
         a = a.filter(F.year("service_date") == F.lit(int(year)))
     named = (a.join(persons.select("person_id", F.col("display_name").alias("current")), "person_id", "left")

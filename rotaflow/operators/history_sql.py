@@ -131,7 +131,7 @@ CANONICAL_SERVICE_COUNTS_SQL = with_roster("""
 SELECT s.sheet_id, coalesce(p.display_name, s.person_name) AS name, count(*) AS count, coalesce(list_sort(list(DISTINCT s.role) FILTER (WHERE s.role IS NOT NULL)), []) AS roles,
        min(s.service_date) AS first_date, max(s.service_date) AS last_date
 FROM svc s LEFT JOIN persons p ON p.person_id = s.person_id
-WHERE s.role NOT IN ('friday_meal', 'prayer_lead') GROUP BY ALL""")
+WHERE coalesce(s.role, '') NOT IN ('friday_meal', 'prayer_lead') GROUP BY ALL""")
 
 RECENT_ROLE_MIX_SQL = with_roster(f"""
 SELECT sheet_id, person_id, coalesce(map_from_entries(list((role, n)) FILTER (WHERE role IS NOT NULL)), MAP {{}}) AS roles,

@@ -70,8 +70,10 @@ def validation_summary(clean: DataFrame, issues: DataFrame) -> DataFrame:
                     (F.coalesce("error_rows", z) == 0).alias("passed"))
 
 
-def validation_summary_of_clean(clean: DataFrame) -> DataFrame:
-    """The same summary as ``validation_summary`` computed in one pass.
+def validation_summary_of_clean(clean: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The same summary as ``validation_summary`` computed in one pass, for each of ``sheets``.
+
+    A sheet without data rows has zeros and passes.
 
     A row has at most one error (no date text, or a date text that is no
     real date: both mean a NULL service date), and its duplicate warning
@@ -84,6 +86,8 @@ def validation_summary_of_clean(clean: DataFrame) -> DataFrame:
     per_sheet = (groups.groupBy("sheet_id")
                  .agg(F.sum("n").cast("bigint").alias("total_rows"), F.sum("errors").cast("bigint").alias("error_rows"),
                       F.sum(dup).cast("bigint").alias("warning_rows")))
+    counts = ("total_rows", "error_rows", "warning_rows")
+    per_sheet = sheets.select("sheet_id").join(per_sheet, "sheet_id", "left").fillna(0, counts)
     return per_sheet.select("sheet_id", "total_rows", (F.col("total_rows") - F.col("error_rows")).alias("valid_rows"),
                             "error_rows", "warning_rows", F.col("warning_rows").alias("duplicate_rows"),
                             (F.col("error_rows") == 0).alias("passed"))
@@ -255,8 +259,8 @@ def run_status(run_log: DataFrame) -> DataFrame:
 
 
 def role_whitelist_check(assignments: DataFrame, whitelist) -> DataFrame:
-    """Assignments whose role is outside ``whitelist``; an empty list allows all."""
+    """Assignments whose role is outside ``whitelist``, missing ones too; an empty list allows all."""
     cols = ["sheet_id", "source_row", "slot", "role", "person_id"]
     if not whitelist:
         return assignments.select(*cols).filter(F.lit(False))
-    return assignments.filter(~F.col("role").isin(*whitelist)).select(*cols)
+    return assignments.filter(~F.coalesce(F.col("role").isin(*whitelist), F.lit(False))).select(*cols)

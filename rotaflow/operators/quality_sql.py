@@ -22,7 +22,7 @@ VALIDATION_SUMMARY_SQL = with_roster("""
 SELECT t.sheet_id, t.total_rows, t.total_rows - coalesce(i.err_rows, 0) AS valid_rows, coalesce(i.error_rows, 0) AS error_rows,
        coalesce(i.warning_rows, 0) AS warning_rows, coalesce(i.dup_rows, 0) AS duplicate_rows,
        coalesce(i.error_rows, 0) = 0 AS passed
-FROM (SELECT sheet_id, count(*) AS total_rows FROM clean GROUP BY sheet_id) t
+FROM (SELECT e.sheet_id, count(c.sheet_id) AS total_rows FROM current_exports e LEFT JOIN clean c ON c.sheet_id = e.sheet_id GROUP BY e.sheet_id) t
 LEFT JOIN (SELECT sheet_id, count(*) FILTER (WHERE severity = 'error') AS error_rows,
                   count(*) FILTER (WHERE severity = 'warning') AS warning_rows,
                   count(DISTINCT row_number) FILTER (WHERE severity = 'error') AS err_rows,
@@ -104,7 +104,7 @@ FROM (SELECT DISTINCT sheet_id FROM run_log) s LEFT JOIN agg a ON a.sheet_id = s
 
 ROLE_WHITELIST_CHECK_SQL = with_roster("""
 SELECT sheet_id, source_row, slot, role, person_id FROM asg
-WHERE role NOT IN ('worship_lead', 'worship_team', 'pianist', 'audio', 'video', 'propresenter_play', 'propresenter_update')""")
+WHERE coalesce(role, '') NOT IN ('worship_lead', 'worship_team', 'pianist', 'audio', 'video', 'propresenter_play', 'propresenter_update')""")
 
 SHEET_CELLS_SQL = "WITH " + ROSTER_CTES + """
 SELECT d.snapshot_id, d.sheet_id, d.row_no, CAST(d.row_no - h.hr AS INTEGER) AS data_row, CAST(c.i AS INTEGER) AS col_no,

@@ -24,8 +24,8 @@ def _sorted_values(collected: Column, field: str) -> Column:
 
 
 def dataset_stats(clean: DataFrame, assignments: DataFrame, current: DataFrame) -> DataFrame:
-    """Per sheet: rows, date range, distinct preachers and worship leaders, export time."""
-    rows = clean.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("rows"),
+    """Per sheet with a current export: rows, date range, distinct preachers and worship leaders, export time."""
+    rows = clean.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("found"),
                                          F.min("service_date").alias("first_date"),
                                          F.max("service_date").alias("last_date"))
     people = (assignments.filter(F.col("slot").isin("preacher", "worship_lead") & (F.col("person_id") != ""))
@@ -33,8 +33,8 @@ def dataset_stats(clean: DataFrame, assignments: DataFrame, current: DataFrame)
               .agg(F.countDistinct(F.when(F.col("slot") == "preacher", F.col("person_id"))).alias("preachers"),
                    F.countDistinct(F.when(F.col("slot") == "worship_lead", F.col("person_id"))).alias("worship_leaders")))
     z = F.lit(0).cast("bigint")
-    return (rows.join(people, "sheet_id", "left").join(current.select("sheet_id", "exported_at"), "sheet_id", "left")
-            .select("sheet_id", "rows", "first_date", "last_date",
+    return (current.select("sheet_id", "exported_at").join(rows, "sheet_id", "left").join(people, "sheet_id", "left")
+            .select("sheet_id", F.coalesce("found", z).alias("rows"), "first_date", "last_date",
                     F.coalesce("preachers", z).alias("preachers"),
                     F.coalesce("worship_leaders", z).alias("worship_leaders"), "exported_at"))
 
@@ -128,8 +128,9 @@ def vacancies(clean: DataFrame, assignments: DataFrame, year_month: str) -> Data
     when both team slots are empty). Rows with no vacancy are left out.
     """
     rows = clean.filter(in_month("service_date", year_month)).select("sheet_id", "source_row", "service_date")
-    filled = (assignments.filter(F.col("role").isin(*config.CORE_ROLES) & in_month("service_date", year_month))
-              .groupBy("sheet_id", "source_row").agg(F.collect_set("role").alias("filled")))
+    filled = (assignments.filter(in_month("service_date", year_month))
+              .groupBy("sheet_id", "source_row")
+              .agg(F.collect_set(F.regexp_replace("slot", r"_\d+$", "")).alias("filled")))  # a slot may lack a role
     core = F.array(*[F.lit(r) for r in config.CORE_ROLES])
     j = rows.join(filled, ["sheet_id", "source_row"], "left")
     have = F.coalesce(F.col("filled"), F.array().cast("array<string>"))

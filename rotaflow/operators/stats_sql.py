@@ -11,16 +11,16 @@ SERVICE_COUNTS_SQL = with_roster("""
 SELECT sheet_id, person_name, count(*) AS count FROM asg WHERE in_all GROUP BY sheet_id, person_name""")
 
 DATASET_STATS_SQL = with_roster("""
-SELECT c.sheet_id, count(*) AS rows, min(c.service_date) AS first_date, max(c.service_date) AS last_date,
+SELECT ce.sheet_id, count(c.sheet_id) AS rows, min(c.service_date) AS first_date, max(c.service_date) AS last_date,
        coalesce(any_value(p.preachers), 0) AS preachers, coalesce(any_value(p.worship_leaders), 0) AS worship_leaders,
        any_value(ce.exported_at) AS exported_at
-FROM clean c
+FROM current_exports ce
+LEFT JOIN clean c ON c.sheet_id = ce.sheet_id
 LEFT JOIN (SELECT sheet_id,
                   count(DISTINCT person_id) FILTER (WHERE slot = 'preacher') AS preachers,
                   count(DISTINCT person_id) FILTER (WHERE slot = 'worship_lead') AS worship_leaders
-           FROM asg WHERE person_id <> '' GROUP BY sheet_id) p ON p.sheet_id = c.sheet_id
-LEFT JOIN current_exports ce ON ce.sheet_id = c.sheet_id
-GROUP BY c.sheet_id""")
+           FROM asg WHERE person_id <> '' GROUP BY sheet_id) p ON p.sheet_id = ce.sheet_id
+GROUP BY ce.sheet_id""")
 
 SERIES_SUMMARY_SQL = with_roster("""
 SELECT sheet_id, CASE WHEN series = '' THEN '未分类' ELSE series END AS series, count(*) AS sermons,

@@ -59,9 +59,14 @@ def roster_issues(spark, base_dir):
     return quality.roster_issues(_ctx(spark, base_dir).clean)
 
 
+def _validation_summary(c):
+    """Row counts by outcome of every sheet with a current export, zeros where it has only headers."""
+    return quality.validation_summary_of_clean(c.clean, c.sheets)
+
+
 def validation_summary(spark, base_dir):
     """Per-sheet validation summary."""
-    return quality.validation_summary_of_clean(_ctx(spark, base_dir).clean)
+    return _validation_summary(_ctx(spark, base_dir))
 
 
 def issue_samples(spark, base_dir, n: int = 10):
@@ -114,7 +119,7 @@ def sheet_quality_report(spark, base_dir):
     t = c.t
     drift = quality.schema_drift(t.sheet_rows, t.sheet_registry, t.header_map)
     changes = quality.snapshot_changes(quality.snapshot_fingerprints(t.sheet_rows, t.sheet_registry))
-    summary = quality.validation_summary_of_clean(c.clean)
+    summary = _validation_summary(c)
     return reports.sheet_quality_report(c.current, drift, changes, summary)
 
 
@@ -235,21 +240,25 @@ def domain_publish_by_year(spark, base_dir, out_dir=None, names=("sermon", "volu
     return writers.publish_by_year(spark, {n: c.domain(n) for n in names}, root)
 
 
-def envelope_export(spark, base_dir, out_dir=None, domain="sermon", run_ts=config.DEFAULT_RUN_TS):
-    """Write one JSON envelope per sheet and year; return the written documents."""
+def envelope_export(spark, base_dir, out_dir=None, names=("sermon", "volunteer", "worship"), run_ts=config.DEFAULT_RUN_TS):
+    """Write one JSON envelope per sheet, dataset and year; return the written documents."""
     c = _ctx(spark, base_dir)
     path = out_dir or writers.new_run_dir(spark, "envelopes")
-    writers.export_envelopes(writers.envelope_documents(c.domain(domain), domain, run_ts), path)
-    return spark.read.text(path).select("sheet_id", "year", F.col("value").alias("document"))
+    for name in names:
+        writers.export_envelopes(writers.envelope_documents(c.domain(name), name, run_ts), f"{path}/domain={name}")
+    return spark.read.text(path).select("sheet_id", "domain", "year", F.col("value").alias("document"))
 
 
 def clean_export(spark, base_dir, out_dir=None, dry_run=False):
-    """Export the clean roster as CSV and JSON; return the CSV read back as text."""
+    """Export the clean roster as CSV and JSON; return the CSV read back as text.
+
+    A dry run writes short previews only and returns the rows that it would write.
+    """
     c = _ctx(spark, base_dir)
     path = out_dir or writers.new_run_dir(spark, "clean-export")
     written = writers.clean_export(c.clean, c.assignments, path, config.SLOTS, dry_run=dry_run)
-    csv_path = written["csv"] or f"{written['preview']}/csv"
-    back = flat.read_export_csv(spark, csv_path)
+    back = (writers.export_rows(c.clean, c.assignments, config.SLOTS) if dry_run
+            else flat.read_export_csv(spark, written["csv"]))
     return back.select(*[c for c in CLEAN_COLUMNS if c not in ("snapshot_id", "service_date_text", "year")])
 
 
@@ -267,7 +276,8 @@ def grid_writeback(spark, base_dir, out_dir=None, mode="overwrite"):
     c = _ctx(spark, base_dir)
     path = out_dir or writers.new_run_dir(spark, "grid")
     table = writers.wide_slots(c.clean.drop("snapshot_id"), c.assignments, config.SLOTS)
-    writers.grid_writeback(table, path, mode)
+    existing = spark.read.parquet(path) if mode == "append" and out_dir else None
+    writers.grid_writeback(table, path, mode, existing)
     return spark.read.parquet(path)
 
 
@@ -283,7 +293,7 @@ def legacy_domain_merge(spark, base_dir):
 
 # ---- filters and lookups -------------------------------------------------------------------
 
-def roster_query(spark, base_dir, date_from="2025-01-01", date_to="2025-12-31", preacher="e", limit=100):
+def roster_query(spark, base_dir, date_from=None, date_to=None, preacher=None, limit=100):
     """Roster rows by date range and preacher pattern, first rows per sheet."""
     c = _ctx(spark, base_dir)
     return filters.roster_query(c.clean, c.assignments, date_from, date_to, preacher, limit)
@@ -306,7 +316,7 @@ def sermons_by_preacher(spark, base_dir, name="a", mode="contains", year=None):
     return filters.sermons_by_preacher(_ctx(spark, base_dir).sermons, name, mode, year)
 
 
-def roster_page(spark, base_dir, offset=10, limit=100):
+def roster_page(spark, base_dir, offset=0, limit=100):
     """One page of roster rows with the total."""
     return filters.roster_page(_ctx(spark, base_dir).clean, offset, limit)
 

@@ -71,13 +71,18 @@ def wide_slots(clean: DataFrame, assignments: DataFrame, slots) -> DataFrame:
     return j.select(*cols)
 
 
+def export_rows(clean: DataFrame, assignments: DataFrame, slots) -> DataFrame:
+    """The clean roster with its slots as the exports hold it: all text."""
+    return as_text_table(wide_slots(clean.drop("snapshot_id"), assignments, slots))
+
+
 def clean_export(clean: DataFrame, assignments: DataFrame, out_dir: str, slots, dry_run: bool = False) -> dict:
     """Export the clean roster as CSV (with header) and as JSON records.
 
     A dry run writes only previews of both, never the targets. Returns the
     written paths.
     """
-    export = as_text_table(wide_slots(clean.drop("snapshot_id"), assignments, slots))
+    export = export_rows(clean, assignments, slots)
     if dry_run:
         preview = export.orderBy("sheet_id", "source_row").limit(PREVIEW_ROWS)
         preview.write.mode("overwrite").option("header", True).csv(f"{out_dir}/preview/csv")

@@ -97,7 +97,8 @@ def test_clean_export_round_trip(spark, small_dir, scratch_dir):
 
 def test_dry_run_writes_previews_only(spark, small_dir, scratch_dir):
     out = os.path.join(scratch_dir, "dry")
-    jobs.clean_export(spark, small_dir, out_dir=out, dry_run=True).count()
+    rows = jobs.clean_export(spark, small_dir, out_dir=out, dry_run=True).count()
+    assert rows == jobs.roster_clean(spark, small_dir).count()
     assert os.path.isdir(os.path.join(out, "preview")) and not os.path.exists(os.path.join(out, "csv"))
 
 

@@ -5,6 +5,7 @@ All people are made up for the test."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import T0, aliases, person_sheet, registry, sheet_rows
 from rotaflow.operators import identity, quality, roster, scheduling, stats
@@ -47,7 +48,7 @@ def test_clean_dates(worked):
 def test_validation_summary(worked):
     clean = worked["clean"]
     for summary in (quality.validation_summary(clean, quality.roster_issues(clean)),
-                    quality.validation_summary_of_clean(clean)):
+                    quality.validation_summary_of_clean(clean, clean.select("sheet_id").distinct())):
         r = summary.collect()[0]
         assert (r.total_rows, r.valid_rows, r.error_rows, r.warning_rows, r.duplicate_rows, r.passed) == \
             (5, 3, 2, 2, 2, False)
@@ -96,3 +97,18 @@ def test_result_does_not_depend_on_partitioning(spark, small_dir, worked):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_slot_without_role_fills_its_place(worked):
+    """A worship team slot whose configured role is missing still fills the team."""
+    asg = worked["asg"].withColumn("role", F.when(F.col("slot").startswith("worship_team"), None).otherwise(F.col("role")))
+    found = lambda a: sorted(map(tuple, stats.vacancies(worked["clean"], a, "2025-10").select("source_row", "gaps").collect()))
+    assert found(asg) == found(worked["asg"])
+    outside = quality.role_whitelist_check(asg, ("preacher",)).where("role is null").count()
+    assert outside == asg.where("role is null").count()
+
+
+def test_sheet_with_headers_only_is_summarised(spark, worked):
+    sheets = worked["clean"].select("sheet_id").distinct().union(spark.range(999, 1000).toDF("sheet_id"))
+    row = quality.validation_summary_of_clean(worked["clean"], sheets).where("sheet_id = 999").first()
+    assert (row.total_rows, row.error_rows, row.passed) == (0, 0, True)
