@@ -48,7 +48,8 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"word": [w.decode() for w in counts], "n": list(counts.values())})
                 counts.clear()
         counts[END.encode()] += len(batch)
-    yield pd.DataFrame({"word": [w.decode() for w in counts], "n": list(counts.values())})
+    if counts:
+        yield pd.DataFrame({"word": [w.decode() for w in counts], "n": list(counts.values())})
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
