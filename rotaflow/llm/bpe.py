@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 _BLANK = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 RUN = re.compile(f"[^{_BLANK}]+")
 _END = "\x00"              # stands for the vocabulary's mark at the end of a word
-REMEMBERED = 500_000       # runs of text, and words in them, whose ids a task keeps at hand
+REMEMBERED = 250_000       # runs of text, and words in them, whose ids a task keeps at hand
 SLICE = 500                # rows converted at once
 
 
@@ -88,7 +88,7 @@ class WordVocabulary:
         for token in self._packed:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
-        self._compatible = lru_cache(1 << 18)(self._stay_apart)
+        self._compatible = lru_cache(1 << 17)(self._stay_apart)
         self._edge = lru_cache(None)(self._edge)
         self._known: dict[str, bytes] = {}
 

@@ -30,7 +30,7 @@ BANDS, BAND_ROWS = 51, 5          # a pair at 0.75 misses all bands once in a mi
 MINIMA = BANDS * BAND_ROWS
 ESTIMATE_SLACK = 0.15             # over five standard deviations of the estimate at 0.75
 BLOCK = 400                       # distinct texts of a cluster compared at once with as many
-_WORDS_KEPT = 500_000             # words whose hashes a task remembers
+_WORDS_KEPT = 200_000             # words whose hashes a task remembers
 
 _RNG = np.random.default_rng(20240107)
 _FACTORS = _RNG.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -103,6 +103,7 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 sketches.append(None)
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": pd.array(sets, "Int64"),
                             "buckets": buckets, "sketch": sketches})
+    _word_hashes.clear()  # the process lives on for other tasks
 
 
 def _linked(threshold: float):

@@ -27,7 +27,7 @@ from rotaflow.llm.bpe import RUN, PlainText, byte_letters
 MAX_BITS = 20
 STRIDE = 64                # tokens between checkpoints
 BLOCK_TOKENS = 1 << 17     # a block is closed once it has as many
-REMEMBERED = 700_000       # runs of text, and words in them, whose ids a task keeps at hand
+REMEMBERED = 400_000       # runs of text, and words in them, whose ids a task keeps at hand
 SLICE = 500                # texts encoded before they leave the process
 _BLOCKS = ("start long, doc_ids array<long>, sizes array<int>, n_tokens long, bits binary, checkpoints binary")
 

@@ -30,7 +30,7 @@ MAX_TRAIN_DOCS = 4_000     # labelled documents of each class that the models le
 MAX_TRAIN_CHARS = 200_000  # longer documents aren't learned from; they are scored whole like all
 START, END = "\x02", "\x03"
 _WORD = re.compile(r"[^\W\d_]+")
-REMEMBERED = 500_000       # words, and grams, whose values a task keeps at hand
+REMEMBERED = 200_000       # words, and grams, whose values a task keeps at hand
 
 
 @dataclass
@@ -97,6 +97,11 @@ class SpellingModels:
         words = _WORD.findall((text or "").lower())
         return sum(v - MARGIN for v in map(self.advantage, words) if v > MARGIN) / max(len(words), 1)
 
+    def forget(self) -> None:
+        """Drop the values kept at hand, as the process lives on for other tasks."""
+        self._words.clear()
+        self._grams.clear()
+
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.offset + self.slope * np.log1p(np.asarray(evidence, float) * 100))))
 
@@ -157,5 +162,6 @@ def with_toxicity(docs: DataFrame, models: SpellingModels, column: str = "score"
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(shared.value.score([shared.value.evidence(t) for t in texts]))
+        shared.value.forget()
 
     return docs.withColumn(column, scored(F.coalesce("text", F.lit(""))))
