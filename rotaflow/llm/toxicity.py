@@ -134,7 +134,7 @@ def fit_models(docs: DataFrame, labels: DataFrame, learn_from: Column | None = N
     labelled rows, those with the smallest hash of their id are taken. What
     reaches the driver is the counts of these texts' n-grams, bounded by the two
     limits. A quarter of the documents sets the curve only. With no documents
-    of one class, every score is the share of the other.
+    of one class there is nothing to compare, and the scores only reflect the other's share.
     """
     texts = (labelled_sample(docs.where(F.length("text") <= MAX_TRAIN_CHARS), labels, "toxic", MAX_TRAIN_DOCS, learn_from)
              .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4))).persist())
