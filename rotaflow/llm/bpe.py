@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -41,6 +41,29 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
+def runs(text: str) -> list[str]:
+    """The parts of a text between white space; ``split`` is faster, but also splits at four control characters."""
+    return RUN.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+
+class Remembered(dict):
+    """What a function gives for each key, worked out once; at most ``limit`` keys, of which those used lately stay."""
+
+    def __init__(self, work_out: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self._work_out, self._half, self._older = work_out, limit // 2, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._older.get(key)
+        if value is None:
+            value = self._work_out(key)
+        if len(self) >= self._half:
+            self._older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class PlainText:
     """Splits texts for which a few simple rules give the same words as the vocabulary's own.
 
@@ -48,21 +71,21 @@ class PlainText:
     """
 
     def __init__(self, spec: dict):
-        added = "|".join(re.escape(t["content"]) for t in spec["added_tokens"])
-        self.split_added = re.compile(f"({added or '(?!)'})").split
-        self._has_added = re.compile(added or "(?!)").search
+        self._added = [t["content"] for t in spec["added_tokens"]]
+        self.split_added = re.compile(f"({'|'.join(map(re.escape, self._added)) or '(?!)'})").split
         # The pattern's classes for letters, numbers and the rest, as far as lower-case Latin-1 goes.
         self.words = re.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
                                 .replace(r"\p{L}", "a-zªµºß-öø-ÿ").replace(r"\p{N}", "0-9²³¹¼½¾").replace(r"\s", " ")).findall
 
     def lowered(self, text: str) -> str | None:
         """The text in lower case, or None if it isn't a plain one."""
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return None
+        if not text.isascii():
+            try:
+                text.encode("latin-1")
+            except UnicodeEncodeError:
+                return None
         text = text.lower()
-        return None if self._has_added(text) else text
+        return None if any(t in text for t in self._added) else text
 
 
 class WordVocabulary:
@@ -90,7 +113,7 @@ class WordVocabulary:
         self._automaton.make_automaton()
         self._compatible = lru_cache(1 << 17)(self._stay_apart)
         self._edge = lru_cache(None)(self._edge)
-        self._known: dict[str, bytes] = {}
+        self._known = Remembered(self._encode_run, REMEMBERED)
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """Parts of a token that touch one of its sides, each with the rank of the merge that ends it."""
@@ -131,26 +154,20 @@ class WordVocabulary:
             end -= len(last[end])
         return b"".join([self._packed[t] for t in reversed(tokens)])
 
-    def _learned(self, run: str, plain: bool) -> bytes:
-        """Encode a run of text that isn't known yet; ``plain`` ones are lower-case Latin-1 without special tokens."""
-        known = self._known
-        if not plain:
-            ids = b"".join([self._added.get(part) or b"".join([self.encode_word(w) for w, _ in self._words(self._normal(part))])
-                            for part in self._plain.split_added(run)])
-        elif (pieces := self._plain.words(run)) == [run]:
-            ids = self.encode_word(run if run.isascii() and run.isprintable() else "".join([self._letters[b] for b in run.encode()]))
-        else:
-            ids = b"".join([known.get(p) or self._learned(p, True) for p in pieces])
-        if len(known) >= REMEMBERED:
-            known.clear()
-        known[run] = ids
-        return ids
+    def _encode_run(self, run: str) -> bytes:
+        """Packed ids of a text without white space."""
+        if self._plain.lowered(run) != run:
+            return b"".join([self._added.get(part) or b"".join([self.encode_word(w) for w, _ in self._words(self._normal(part))])
+                             for part in self._plain.split_added(run)])
+        words = [run] if run.isalpha() else self._plain.words(run)
+        if words == [run]:
+            return self.encode_word(run if run.isascii() and run.isprintable() else "".join([self._letters[b] for b in run.encode()]))
+        return b"".join([self._known[w] for w in words])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        lowered, known = self._plain.lowered(text or ""), self._known
-        plain = lowered is not None
-        return b"".join([known.get(run) or self._learned(run, plain) for run in RUN.findall(lowered if plain else text)])
+        lowered = self._plain.lowered(text or "")
+        return b"".join(map(self._known.__getitem__, runs(text if lowered is None else lowered)))
 
 
 class TokenTexts:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rotaflow.llm.bpe import RUN, PlainText, byte_letters
+from rotaflow.llm.bpe import PlainText, Remembered, byte_letters, runs
 
 MAX_BITS = 20
 STRIDE = 64                # tokens between checkpoints
@@ -44,26 +44,21 @@ class LibraryEncoder:
         self._tokenizer.no_padding()
         self._tokens_of = self._tokenizer.model.tokenize
         self._letters = byte_letters()
-        self._known: dict[str, bytes] = {}
-
-    def _learned(self, run: str) -> bytes:
-        known, words = self._known, self._plain.words(run)
-        if words == [run]:
-            word = run if run.isascii() and run.isprintable() else "".join([self._letters[b] for b in run.encode()])
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self._tokens_of(word)])
-        else:
-            ids = b"".join([known.get(w) or self._learned(w) for w in words])
-        if len(known) >= REMEMBERED:
-            known.clear()
-        known[run] = ids
-        return ids
+        self._known = Remembered(self._encode_run, REMEMBERED)
+
+    def _encode_run(self, run: str) -> bytes:
+        words = [run] if run.isalpha() else self._plain.words(run)
+        if words != [run]:
+            return b"".join([self._known[w] for w in words])
+        word = run if run.isascii() and run.isprintable() else "".join([self._letters[b] for b in run.encode()])
+        return b"".join([t.id.to_bytes(4, "little") for t in self._tokens_of(word)])
 
     def encode(self, text: str) -> bytes:
         """Packed little-endian unsigned 32-bit ids of a whole text."""
-        lowered, known = self._plain.lowered(text), self._known
+        lowered = self._plain.lowered(text)
         if lowered is None:
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join([known.get(run) or self._learned(run) for run in RUN.findall(lowered)])
+        return b"".join(map(self._known.__getitem__, runs(lowered)))
 
 
 @lru_cache(2)
@@ -141,7 +136,7 @@ class HuffmanCode:
 
 
 def _blocks(batches: Iterator[pd.DataFrame], code: HuffmanCode, start: int) -> Iterator[pd.DataFrame]:
-    ids, docs, held = [], [], 0
+    ids, docs, held, unpack = [], [], 0, zstandard.ZstdDecompressor().decompress
 
     def closed() -> pd.DataFrame:
         joined = np.concatenate(ids)
@@ -151,7 +146,7 @@ def _blocks(batches: Iterator[pd.DataFrame], code: HuffmanCode, start: int) -> I
 
     for batch in batches:
         for doc_id, packed in zip(batch["doc_id"].astype("Int64"), batch["ids"]):
-            ids.append(np.frombuffer(zstandard.decompress(packed), "<u4"))
+            ids.append(np.frombuffer(unpack(packed), "<u4"))
             docs.append(None if doc_id is pd.NA else int(doc_id))
             held += len(ids[-1])
             if held >= BLOCK_TOKENS:
@@ -184,10 +179,11 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, path:
            .sortWithinPartitions("doc_id").mapInPandas(encode, "doc_id long, ids binary").checkpoint())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(0, np.int64)
+        counts, unpack = np.zeros(0, np.int64), zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for packed in batch["ids"]:
-                more = np.bincount(np.frombuffer(zstandard.decompress(packed), "<u4"), minlength=len(counts))
+            for at in range(0, len(batch), SLICE):
+                ids = np.frombuffer(b"".join(map(unpack, batch["ids"].iloc[at:at + SLICE])), "<u4")
+                more = np.bincount(ids, minlength=len(counts))
                 more[:len(counts)] += counts
                 counts = more
         found = np.flatnonzero(counts)
