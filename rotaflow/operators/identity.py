@@ -1,7 +1,7 @@
 """Identity resolution: the alias lookup, alias maintenance and person lists.
 
 Aliases map written names to people. Edits (additions, merges, clean-ups,
-sync of new roster names) return new tables; ``rotaflow.sinks.tables`` writes
+sync of new roster names) return new tables; ``rotaflow.sinks.writers`` writes
 them as a new snapshot so that a table is never overwritten while read.
 Every "first" or "last" follows the alias sheet's row order (``alias_row``).
 """
@@ -141,7 +141,8 @@ def person_merge(aliases: DataFrame, merges: DataFrame) -> DataFrame:
 
 def merged_alias_rows(aliases: DataFrame, merges: DataFrame, outcome: DataFrame) -> DataFrame:
     """The alias sheet after the applied merges: source rows repointed, target
-    rows renamed, and only the first row kept per exact alias text."""
+    rows renamed (to NULL if the chosen name is), and only the first row kept
+    per exact alias text. Rows without an alias all stay."""
     applied = (merges.join(outcome.filter(F.col("status") == "applied"), "merge_id")
                .select("source_person_id", "target_person_id", "display_name"))
     by_source = applied.select(F.col("source_person_id").alias("person_id"),
@@ -149,11 +150,13 @@ def merged_alias_rows(aliases: DataFrame, merges: DataFrame, outcome: DataFrame)
     moved = (aliases.join(by_source, "person_id", "left")
              .withColumn("person_id", F.coalesce("new_id", "person_id")).drop("new_id"))
     by_target = applied.select(F.col("target_person_id").alias("person_id"),
-                               F.col("display_name").alias("new_name"))
+                               F.struct("display_name").alias("kept"))
     renamed = (moved.join(by_target, "person_id", "left")
-               .withColumn("display_name", F.coalesce("new_name", "display_name")).drop("new_name"))
+               .withColumn("display_name", F.when(F.col("kept").isNull(), F.col("display_name")).otherwise(F.col("kept.display_name")))
+               .drop("kept"))
     first = renamed.groupBy("alias").agg(F.min("alias_row").alias("alias_row"))
-    return renamed.join(first, ["alias", "alias_row"], "left_semi").select(*aliases.columns)
+    return (renamed.join(first, ["alias", "alias_row"], "left_semi")
+            .unionByName(renamed.filter(F.col("alias").isNull())).select(*aliases.columns))
 
 
 def alias_cleanup(aliases: DataFrame) -> DataFrame:

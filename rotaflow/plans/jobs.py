@@ -30,6 +30,12 @@ def _ctx(spark: SparkSession, base_dir: str) -> RosterContext:
     return RosterContext(spark, base_dir)
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """``table`` written to ``out_dir``, or to a fresh shared folder, and read back."""
+    path = writers.write_snapshot(table, out_dir or writers.new_run_dir(spark, name))
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def busiest_person(assignments: DataFrame):
     """Scalar subquery: the person_id with most ALL-role slots (ties: smallest id)."""
     per = assignments.filter(F.col("in_all")).groupBy("person_id").agg(F.count(F.lit(1)).alias("n"))
@@ -54,9 +60,9 @@ def roster_assignments(spark, base_dir):
     return _ctx(spark, base_dir).assignments
 
 
-def roster_issues(spark, base_dir):
-    """Validation issues of the current rosters."""
-    return quality.roster_issues(_ctx(spark, base_dir).clean)
+def roster_issues(spark, base_dir, out_dir=None):
+    """Write the validation issues of the current rosters as a table and return it."""
+    return _written(spark, quality.roster_issues(_ctx(spark, base_dir).clean), "issues", out_dir)
 
 
 def _validation_summary(c):
@@ -158,15 +164,17 @@ def alias_add(spark, base_dir):
     return identity.alias_add(t.alias_rows, t.alias_requests)
 
 
-def person_merge(spark, base_dir):
-    """Outcome of the person merge requests."""
+def person_merge(spark, base_dir, out_dir=None):
+    """Write the alias sheet after the person merge requests; return the outcome of each request."""
     t = _ctx(spark, base_dir).t
-    return identity.person_merge(t.alias_rows, t.person_merges)
+    outcome = identity.person_merge(t.alias_rows, t.person_merges)
+    _written(spark, identity.merged_alias_rows(t.alias_rows, t.person_merges, outcome), "aliases", out_dir)
+    return outcome
 
 
-def alias_cleanup(spark, base_dir):
-    """The de-duplicated alias sheet."""
-    return identity.alias_cleanup(_ctx(spark, base_dir).t.alias_rows)
+def alias_cleanup(spark, base_dir, out_dir=None):
+    """Write the de-duplicated alias sheet and return it."""
+    return _written(spark, identity.alias_cleanup(_ctx(spark, base_dir).t.alias_rows), "clean-aliases", out_dir)
 
 
 def alias_seed(spark, base_dir):
@@ -199,16 +207,16 @@ def family_groups(spark, base_dir):
     return people.family_groups(_ctx(spark, base_dir).t.person_sheet)
 
 
-def metadata_refresh(spark, base_dir, as_of=AS_OF):
-    """The metadata sheet rebuilt for the current people."""
+def metadata_refresh(spark, base_dir, as_of=AS_OF, out_dir=None):
+    """Write the metadata sheet rebuilt for the current people and return it."""
     c = _ctx(spark, base_dir)
-    return people.metadata_refresh(c.persons, c.t.person_sheet, as_of)
+    return _written(spark, people.metadata_refresh(c.persons, c.t.person_sheet, as_of), "metadata", out_dir)
 
 
-def metadata_upsert(spark, base_dir):
-    """Person metadata after the form edits."""
+def metadata_upsert(spark, base_dir, out_dir=None):
+    """Write the person metadata after the form edits and return it."""
     t = _ctx(spark, base_dir).t
-    return people.metadata_upsert(t.person_sheet, t.person_edits)
+    return _written(spark, people.metadata_upsert(t.person_sheet, t.person_edits), "metadata", out_dir)
 
 
 # ---- datasets ------------------------------------------------------------------------------

@@ -87,6 +87,24 @@ def test_alias_sync_is_idempotent(spark, small_dir):
     assert identity.alias_sync(roster.assignments(rows, new_sheet), new_sheet).count() == 0
 
 
+def test_merged_alias_sheet_keeps_rows_without_alias(spark):
+    sheet = aliases(spark, [(1, "Al", "p1", None), (2, None, "p1", "Al"), (3, "Bo", "p2", "Bo"), (4, None, "p3", "Cy"),
+                            (5, "Al", "p2", "Bo")])
+    merges = spark.createDataFrame([(1, "p1", "p2", "source", T0)], "merge_id bigint, source_person_id string, "
+                                   "target_person_id string, keep_display_name string, requested_at timestamp")
+    merged = identity.merged_alias_rows(sheet, merges, identity.person_merge(sheet, merges))
+    assert {r.alias_row: (r.alias, r.person_id, r.display_name) for r in merged.collect()} == {
+        1: ("Al", "p2", None), 2: (None, "p2", None), 3: ("Bo", "p2", None), 4: (None, "p3", "Cy")}
+
+
+@pytest.mark.parametrize("name", ["roster_issues", "alias_cleanup", "metadata_refresh", "metadata_upsert"])
+def test_jobs_write_the_tables_they_return(spark, small_dir, scratch_dir, name):
+    out = os.path.join(scratch_dir, name)
+    returned = getattr(jobs, name)(spark, small_dir, out_dir=out)
+    stored = spark.read.parquet(out)
+    assert returned.count() > 0 and sorted(map(repr, stored.collect())) == sorted(map(repr, returned.collect()))
+
+
 def test_clean_export_round_trip(spark, small_dir, scratch_dir):
     reloaded = jobs.clean_table_reload(spark, small_dir, out_dir=os.path.join(scratch_dir, "csv"))
     reloaded_json = jobs.clean_table_reload(spark, small_dir, out_dir=os.path.join(scratch_dir, "json"), fmt="json")
