@@ -58,7 +58,8 @@ class Remembered(dict):
         if value is None:
             value = self._work_out(key)
         if len(self) >= self._half:
-            self._older = dict(self)
+            self._older.clear()
+            self._older.update(self)
             self.clear()
         self[key] = value
         return value
