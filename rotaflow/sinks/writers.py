@@ -2,13 +2,14 @@
 
 Every writer targets a folder given by the caller and writes with Spark's
 distributed writers; nothing is gathered on the driver. Tables are written as
-new snapshots or with dynamic partition overwrite, so a path being read is
+new snapshots or as runs that replace sheets, so a path being read is
 never overwritten by the job that reads it.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from rotaflow import config
 from rotaflow.operators.domains import strip_ids
+from rotaflow.sinks import runs
 
 PREVIEW_ROWS = 20
 
@@ -136,30 +138,52 @@ def record_year(records: DataFrame) -> Column:
     return F.year(F.try_to_date(F.col("date"), "yyyy-MM-dd"))
 
 
-def publish_by_year(spark: SparkSession, domains: dict[str, DataFrame], root: str) -> DataFrame:
-    """Publish each dataset per sheet and year, and a ``latest`` copy without ids.
+def _yearly_records(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each sheet's records of a year from the newest run that had any; undated ones from the sheet's newest run only.
 
-    Yearly data lands in ``root/<domain>/yearly`` partitioned by (sheet_id,
-    year) with dynamic partition overwrite, so only the slices present in the
-    input are replaced. ``latest`` is rebuilt from the stored yearly data of
-    the sheets in the input and written per sheet the same way. Returns the
-    record count per dataset, sheet and year.
+    ``entries`` names the finished runs of each sheet.
     """
-    counts = None
+    last = entries.groupBy("sheet_id").agg(F.max("run").alias("last_run"))
+    finished = stored.join(entries, ["sheet_id", "run"], "left_semi").withColumn("slice", F.coalesce("year", F.lit(0)))
+    newest = (finished.groupBy("sheet_id", "slice").agg(F.max("run").alias("run")).join(last, "sheet_id")
+              .where("slice <> 0 or run = last_run").select("sheet_id", "slice", "run"))
+    return finished.join(newest, ["sheet_id", "slice", "run"], "left_semi").drop("slice", "run")
+
+
+def publish_by_year(spark: SparkSession, domains: dict[str, DataFrame], root: str,
+                    sheets: DataFrame | None = None, run: int | None = None) -> DataFrame:
+    """Publish each dataset by sheet and year, and a ``latest`` copy without ids.
+
+    Replaces the years that a sheet has in the input, and its undated records;
+    its other years stay. ``sheets`` names the sheets published, also those
+    without records (default: the sheets of the records). ``read_dataset``
+    reads the result. Returns the record count per dataset, sheet and year.
+    """
+    run = runs.new_run() if run is None else run
+    counts = []
     for name, records in domains.items():
-        data = records.withColumn("year", record_year(records))
-        yearly = f"{root}/{name}/yearly"
-        (data.hint("rebalance", "sheet_id", "year").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("sheet_id", "year").parquet(yearly))
-        sheets = data.select("sheet_id").distinct()
-        stored = spark.read.parquet(yearly).join(sheets, "sheet_id", "left_semi")
-        latest = strip_ids(stored.drop("year"))
-        (latest.hint("rebalance", "sheet_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("sheet_id").parquet(f"{root}/{name}/latest"))
-        c = (data.groupBy("sheet_id", "year").agg(F.count(F.lit(1)).alias("record_count"))
-             .select(F.lit(name).alias("domain"), "sheet_id", F.col("year").cast("int").alias("year"), "record_count"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+        path = f"{root}/{name}"
+        runs.write_run(records.withColumn("year", record_year(records)), f"{path}/yearly", run)
+        written = spark.read.parquet(f"{path}/yearly/run={run}")
+        replaced = (written if sheets is None else sheets).select("sheet_id").distinct()
+        earlier = (runs.stored(spark, f"{path}/sheets", runs.SHEETS).where(F.col("run") < run)
+                   .join(replaced, "sheet_id", "left_semi").select("sheet_id", "run"))
+        entries = earlier.unionByName(replaced.withColumn("run", F.lit(run).cast("bigint")))
+        latest = _yearly_records(spark.read.parquet(f"{path}/yearly"), entries)
+        runs.write_run(strip_ids(latest.drop("year")), f"{path}/latest", run)
+        runs.replace_sheets(replaced, path, run)
+        counts.append(written.groupBy("sheet_id", "year").agg(F.count(F.lit(1)).alias("record_count"))
+                      .select(F.lit(name).alias("domain"), "sheet_id", F.col("year").cast("int").alias("year"), "record_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def read_dataset(spark: SparkSession, root: str, name: str, version: str = "latest") -> DataFrame:
+    """A published dataset: the records of one year with ids, or the latest copy of all years without ids."""
+    path = f"{root}/{name}"
+    if version == "latest":
+        return runs.current_rows(spark, path, "latest")
+    entries = runs.stored(spark, f"{path}/sheets", runs.SHEETS).select("sheet_id", "run")
+    return _yearly_records(spark.read.parquet(f"{path}/yearly").where(F.col("year") == int(version)), entries)
 
 
 def envelope_documents(records: DataFrame, domain: str, run_ts) -> DataFrame:

@@ -16,6 +16,7 @@ from builders import T0, aliases, person_sheet, registry, sheet_rows
 from rotaflow.functions.text import clean_text, display_name, match_key, scripture_text, split_list, with_service_date
 from rotaflow.operators import identity, quality, roster, scheduling
 from rotaflow.plans import jobs
+from rotaflow.plans.batch_refresh import refreshed
 from rotaflow.sinks import writers
 from rotaflow.sources import legacy
 from rotaflow.sources.tables import Tables, read_table
@@ -127,12 +128,15 @@ def test_publish_counts_and_slices(spark, small_dir, scratch_dir):
     clean = jobs.roster_clean(spark, small_dir)
     assert per_domain["sermon"] == clean.count() == per_domain["volunteer"]
     assert per_domain["worship"] == clean.filter("service_date_text <> ''").count()
-    latest = spark.read.parquet(os.path.join(root, "sermon", "latest"))
+    latest = writers.read_dataset(spark, root, "sermon")
     assert latest.schema["preacher"].dataType.simpleString() == "string", "latest keeps names only"
-    before = spark.read.parquet(os.path.join(root, "sermon", "yearly")).count()
+    before = {y: writers.read_dataset(spark, root, "sermon", y).count() for y in ("2024", "2025")}
+    assert before == {str(r.year): r.n for r in counts.filter("domain = 'sermon' AND year IN (2024, 2025)")
+                      .groupBy("year").agg(F.sum("record_count").alias("n")).collect()}
     one_sheet = jobs.sermon_domain(spark, small_dir).filter(F.col("sheet_id") == clean.first()["sheet_id"])
     writers.publish_by_year(spark, {"sermon": one_sheet}, root)
-    assert spark.read.parquet(os.path.join(root, "sermon", "yearly")).count() == before
+    assert {y: writers.read_dataset(spark, root, "sermon", y).count() for y in before} == before
+    assert writers.read_dataset(spark, root, "sermon").count() == latest.count() == clean.count()
 
 
 def test_distinct_people_estimate_within_five_percent(spark, small_dir):
@@ -225,7 +229,7 @@ def test_stream_refresh_classifies_exports(spark, small_dir, scratch_dir):
     exports = Tables(spark, small_dir).sheet_rows.select("snapshot_id").distinct().count()
     assert len(runs) == exports == len({r.snapshot_id for r in runs})
     assert {r.status for r in runs} <= {"published", "unchanged", "stale"}
-    published = spark.read.parquet(os.path.join(out, "clean")).select(*roster.CLEAN_COLUMNS)
+    published = refreshed(spark, out, "clean").select(*roster.CLEAN_COLUMNS)
     batch = jobs.roster_clean(spark, small_dir)
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, batch.collect()))
 
