@@ -106,8 +106,8 @@ def worship_domain(clean: DataFrame, assignments: DataFrame, aliases: DataFrame)
                     team.alias("worship_team"), _person("pianist").alias("pianist"), "songs")
 
 
-def domain_metadata(clean: DataFrame) -> DataFrame:
-    """Per sheet and dataset: record count and first and last service date.
+def domain_metadata(clean: DataFrame, sheets: DataFrame) -> DataFrame:
+    """For each of ``sheets`` and each dataset: record count and first and last service date.
 
     Sermon and volunteer datasets hold one record per clean row, the worship
     dataset one per dated row, so one pass over the clean roster suffices.
@@ -121,7 +121,8 @@ def domain_metadata(clean: DataFrame) -> DataFrame:
 
     per_sheet = clean.groupBy("sheet_id").agg(*agg("sermon", F.lit(True)), *agg("volunteer", F.lit(True)),
                                               *agg("worship", dated))
-    entries = F.array(*[F.struct(F.lit(d).alias("domain"), F.col(f"{d}_n").alias("record_count"),
+    per_sheet = sheets.select("sheet_id").join(per_sheet, "sheet_id", "left")  # one with headers only has no records
+    entries = F.array(*[F.struct(F.lit(d).alias("domain"), F.coalesce(f"{d}_n", F.lit(0)).alias("record_count"),
                                  F.col(f"{d}_first").alias("first_date"), F.col(f"{d}_last").alias("last_date"))
                         for d in ("sermon", "volunteer", "worship")])
     return (per_sheet.select("sheet_id", F.inline(entries))

@@ -50,14 +50,15 @@ def sheet_cells(spark, base_dir):
     return _sheet_cells(t.sheet_rows, t.sheet_registry)
 
 
-def roster_clean(spark, base_dir):
-    """The clean roster of each sheet's current export."""
-    return _ctx(spark, base_dir).clean
+def roster_clean(spark, base_dir, out_dir=None, run_ts=config.DEFAULT_RUN_TS):
+    """Write the clean roster of each sheet's current export, stamped with the time of the run, and return it."""
+    stamped = _ctx(spark, base_dir).clean.withColumn("updated_at", F.lit(run_ts).cast("timestamp"))
+    return _written(spark, stamped, "clean", out_dir).select(*CLEAN_COLUMNS)
 
 
-def roster_assignments(spark, base_dir):
-    """The assignment fact table: one row per filled role slot, person resolved."""
-    return _ctx(spark, base_dir).assignments
+def roster_assignments(spark, base_dir, out_dir=None):
+    """Write the assignment fact table, one row per filled role slot with its person resolved, and return it."""
+    return _written(spark, _ctx(spark, base_dir).assignments, "assignments", out_dir)
 
 
 def roster_issues(spark, base_dir, out_dir=None):
@@ -238,7 +239,8 @@ def worship_domain(spark, base_dir):
 
 def domain_metadata(spark, base_dir):
     """Record counts and date ranges per sheet and dataset."""
-    return domains.domain_metadata(_ctx(spark, base_dir).clean)
+    c = _ctx(spark, base_dir)
+    return domains.domain_metadata(c.clean, c.sheets)
 
 
 def domain_publish_by_year(spark, base_dir, out_dir=None, names=("sermon", "volunteer", "worship")):

@@ -9,9 +9,11 @@ from builders import T0, aliases, registry, sheet_rows
 
 from pyspark.sql import functions as F
 
-from rotaflow.operators import roster
+from rotaflow.operators import domains, roster
+from rotaflow.plans import jobs
 from rotaflow.plans.batch_refresh import refresh_sheets, refreshed
 from rotaflow.sinks.writers import read_dataset
+from rotaflow.sources.sheets import current_exports
 from rotaflow.sources.tables import read_table
 from rotaflow.streaming import refresh
 
@@ -69,3 +71,18 @@ def test_unchanged_exports_show_the_rows_kept(spark, small_dir, scratch_dir):
     clean = refreshed(spark, out, "clean").select(*roster.CLEAN_COLUMNS).collect()
     assert len(clean) == 3 and {r.snapshot_id for r in clean} == {5}
     assert not os.path.exists(os.path.join(out, "clean", "run=1")), "the unchanged export isn't cleaned again"
+
+
+def test_sheets_with_headers_only_have_empty_datasets(spark, small_dir):
+    rows = sheet_rows(spark, [NEW, (7, 4, T0, T0, [HEADER])])
+    decoded = roster.roster_rows(rows, registry(spark, [(3, 1), (4, 1)]), read_table(spark, small_dir, "header_map"))
+    found = domains.domain_metadata(roster.clean_roster(decoded), current_exports(rows)).collect()
+    assert {(r.sheet_id, r.domain, r.record_count) for r in found} == {
+        (s, d, n) for s, n in ((3, 3), (4, 0)) for d in ("sermon", "volunteer", "worship")}
+
+
+def test_clean_roster_and_assignments_are_written(spark, small_dir, scratch_dir):
+    clean, filled = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "assignments")
+    assert jobs.roster_clean(spark, small_dir, out_dir=clean, run_ts=T0).count() == spark.read.parquet(clean).count() > 0
+    assert [r.updated_at for r in spark.read.parquet(clean).select("updated_at").distinct().collect()] == [T0]
+    assert jobs.roster_assignments(spark, small_dir, out_dir=filled).count() == spark.read.parquet(filled).count() > 0
