@@ -170,6 +170,30 @@ def test_language_model(docs, texts, nothing):
     assert score_texts(nothing, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("held", [{}, {"max_words": 25, "max_pairs": 10}])
+def test_every_pair_counts_in_the_language_model(spark, held):
+    rng = random.Random(8)
+    texts = [prose(rng, rng.randint(0, 60)) for _ in range(60)] + ["once met", "once met again", None]
+    tokens = [(t or "").split() + [""] for t in texts]
+    counts = Counter(w for t in tokens[:-2] for w in t)
+    pairs = Counter(p for t in tokens[:-2] for p in zip(t, t[1:]))
+    size = sum(counts.values()) + len(counts) + 1
+    least = min(n for n in counts.values() if sum(m >= n for m in counts.values()) <= held.get("max_words", len(counts)))
+
+    def fail(word):
+        shared = (least + 1) ** -0.1
+        return (counts[word] + 1) ** -0.1 if counts[word] >= least else 1 / (1 + counts[word] * (1 - shared) / (least * shared))
+
+    def likelihood(left, right):
+        own = (counts[right] + 1) / size
+        return own if left is None else (1 - fail(left)) * pairs[left, right] / max(counts[left], 1) + fail(left) * own
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") < len(texts) - 2, **held).collect()}
+    for i, t in enumerate(tokens):
+        assert math.isclose(found[i], sum(math.log10(likelihood(*p)) for p in zip([None, *t], t)), rel_tol=1e-6)
+
+
 def test_classifiers_on_held_out_rows(spark, nothing):
     rng = random.Random(9)
     rows = []
