@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -22,7 +23,7 @@ from rotaflow.llm.components import connected_components
 from rotaflow.llm.credentials import KINDS, redacted, spans_text, with_credentials
 from rotaflow.llm.jobs import vocabulary_file
 from rotaflow.llm.language_model import score_texts
-from rotaflow.llm.licenses import licence_notices
+from rotaflow.llm.licenses import TEMPLATES, LicenceScanner, licence_notices
 from rotaflow.llm.near_copies import near_copy_groups
 from rotaflow.llm.quality import fit_quality, with_quality
 from rotaflow.llm.token_files import read_token_files, write_token_files
@@ -236,6 +237,23 @@ def test_licences(spark, nothing):
     assert licence_notices(nothing).count() == 0
 
 
+def test_wrapped_and_neighbouring_licences():
+    def wrapped(name, mark, k=0):
+        notice = [t for n, t in TEMPLATES if n == name][k]
+        return "\n".join(mark + line for line in textwrap.wrap(notice, 60))
+
+    names = lambda text: [f[0] for f in LicenceScanner().scan(text)]
+    for name, k in (("MIT", 1), ("BSD-3-Clause", 0), ("Apache-2.0", 1), ("GPL-2.0-or-later", 0), ("GPL-3.0-or-later", 0), ("AGPL-3.0-or-later", 0), ("ISC", 0)):
+        for mark in ("", " * ", "# ", "// "):
+            text = f"{mark}Some words before.\n{wrapped(name, mark, k)}\n\nint x;"
+            assert names(text) == [name]
+    assert names("Released under the MIT License. Licensed under the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+    assert names("// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR MIT */") == ["GPL-2.0-only", "MIT"]
+    clauses = wrapped("BSD-3-Clause", "") + "\n1. Redistributions of source code ...\n2. Redistributions in binary form ...\n"
+    assert names(clauses) == ["BSD-2-Clause"]
+    assert names(clauses + "3. Neither the name ... to endorse or promote products") == ["BSD-3-Clause"]
+
+
 def test_pipeline(spark, data_root):
     from corpus_pipeline import STAGES, run
 
