@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotaflow.llm.labels import labelled_sample
+from rotaflow.llm.labels import labelled_sample, log_odds_shift
 
 MAX_TRAIN_DOCS = 5_000     # labelled documents of each class that are learned from, at most
 SHRINKAGE = 0.1            # weight of the diagonal in a class's covariance
@@ -97,7 +97,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
             .mapInPandas(measured, "quality int, found array<double>").toPandas())
     if len(seen) < 2:
         raise ValueError("no labelled documents to learn from")
-    return QuadraticDiscriminant(np.array(seen["found"].tolist(), float), seen["quality"].to_numpy(float))
+    model = QuadraticDiscriminant(np.array(seen["found"].tolist(), float), seen["quality"].to_numpy(float))
+    model.curve[0] += log_odds_shift(labels, "quality", MAX_TRAIN_DOCS, learn_from)
+    return model
 
 
 def with_quality(docs: DataFrame, model: QuadraticDiscriminant, column: str = "score") -> DataFrame:

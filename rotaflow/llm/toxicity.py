@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotaflow.llm.labels import labelled_sample
+from rotaflow.llm.labels import labelled_sample, log_odds_shift
 
 ORDER = 5                  # letters of a word seen at once
 DISCOUNT = 0.75
@@ -147,6 +147,7 @@ def fit_models(docs: DataFrame, labels: DataFrame, learn_from: Column | None = N
     seen = texts.where("fold = 0").select("toxic", "text").mapInPandas(measured, "toxic int, evidence double").toPandas()
     texts.unpersist()
     models.calibrate(seen["evidence"].to_numpy(float), seen["toxic"].to_numpy(float))
+    models.offset += log_odds_shift(labels, "toxic", MAX_TRAIN_DOCS, learn_from)
     return models
 
 

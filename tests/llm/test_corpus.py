@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rotaflow.llm import quality, toxicity
 from rotaflow.llm.benchmark_leaks import find_leaks
 from rotaflow.llm.bpe import decoded, encoded
 from rotaflow.llm.components import connected_components
@@ -213,6 +214,16 @@ def test_classifiers_on_held_out_rows(spark, nothing):
     assert with_toxicity(nothing, fit_models(table, table)).count() == 0
 
 
+def test_scores_keep_the_shares_of_all_labels(spark, monkeypatch):
+    for module in (toxicity, quality):
+        monkeypatch.setattr(module, "MAX_TRAIN_DOCS", 40)
+    rng = random.Random(2)
+    rows = [(i, prose(rng, 50), int(i % 10 == 0), int(i % 10 == 0)) for i in range(1_000)]  # texts that say nothing about their labels
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
+    for scored in (with_toxicity(table, fit_models(table, table)), with_quality(table, fit_quality(table, table))):
+        assert scored.agg(F.percentile("score", F.lit(0.5))).first()[0] < 0.3
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(60, 16))
