@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from rotaflow.llm.benchmark_leaks import find_leaks
 from rotaflow.llm.bpe import decoded, encoded
 from rotaflow.llm.credentials import KINDS, spans_text, with_credentials
+from rotaflow.llm.filter_audit import document_failures, filter_steps
 from rotaflow.llm.language_model import score_texts
 from rotaflow.llm.licenses import licence_notices as find_notices
 from rotaflow.llm.near_copies import near_copy_groups
+from rotaflow.llm.packing import packed, token_pieces
+from rotaflow.llm.phrases import collocations
 from rotaflow.llm.quality import fit_quality, with_quality
 from rotaflow.llm.storage import read_table
 from rotaflow.llm.token_files import read_token_files, write_token_files
@@ -22,6 +25,7 @@ from rotaflow.sinks.writers import new_run_dir
 
 ALERT = 0.3
 END_ID = 2
+SEQUENCE_END_ID, SEQUENCE_TOKENS = 1, 4096
 
 
 def vocabulary_file() -> str:
@@ -102,3 +106,20 @@ def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices in documents, with their places."""
     return find_notices(read_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4096, with a checksum of its ids."""
+    pieces = token_pieces(read_table(spark, base_dir, "documents"), vocabulary_file(), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packed(described, SEQUENCE_TOKENS)
+
+
+def filter_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five document filters removes, at each place of every order, by source."""
+    return filter_steps(document_failures(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")), "ABCDE")
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(read_table(spark, base_dir, "documents"))
