@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -80,9 +81,9 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
 def _marks(counts: DataFrame, mark, size: int) -> np.ndarray:
     """A table of ``size`` bits with those set that ``mark`` gives for the rows; its size doesn't depend on theirs."""
     longs = (counts.select(mark.alias("mark")).groupBy(F.floor(F.col("mark") / 64).cast("int").alias("at"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(mark % 64 as int)))").alias("bits")).toPandas())
+             .agg(F.expr("bit_or(shiftleft(1L, cast(mark % 64 as int)))").alias("bits")).toArrow())
     table = np.zeros(size // 64 + 1, "<i8")
-    table[longs["at"]] = longs["bits"]
+    table[longs["at"].to_numpy()] = longs["bits"].to_numpy()
     return table.view(np.uint8)
 
 
@@ -106,17 +107,31 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class Lexicon:
-    """The words that have an id, and marks of the others that are frequent enough for a phrase."""
+    """The words that have an id, and marks of the others that are frequent enough for a phrase.
+
+    The driver holds them as columns only; each worker builds what it looks up.
+    """
 
     def __init__(self, words: DataFrame):
         top, rest = most_frequent(words, 1 << BITS)
-        known = top.toPandas().sort_values(["n", "lang", "word"], ascending=[False, True, True])
-        self.langs, self.words = known["lang"].tolist(), known["word"].tolist()
-        self.ids: dict[str, dict[bytes, int]] = {}
-        for i, (lang, word) in enumerate(zip(self.langs, self.words)):
-            self.ids.setdefault(lang, {b".": _BREAK})[word.encode()] = i
+        self._known = top.toArrow().sort_by([("n", "descending"), ("lang", "ascending"), ("word", "ascending")])
         self._marks = _marks(rest, F.crc32(F.concat("lang", F.lit(" "), "word").cast("binary")) % WORD_MARKS, WORD_MARKS)
 
+    @cached_property
+    def langs(self) -> list[str]:
+        return self._known["lang"].to_pylist()
+
+    @cached_property
+    def words(self) -> list[str]:
+        return self._known["word"].to_pylist()
+
+    @cached_property
+    def ids(self) -> dict[str, dict[bytes, int]]:
+        found: dict[str, dict[bytes, int]] = {}
+        for i, (lang, word) in enumerate(zip(self._known["lang"].to_pylist(), self._known["word"].to_pylist())):
+            found.setdefault(lang, {b".": _BREAK})[word.encode()] = i
+        return found
+
     def read(self, lang: str, words: list[bytes]) -> np.ndarray:
         """Ids of a text's tokens, with a break at the end."""
         own = self.ids.get(lang, {b".": _BREAK})
@@ -218,8 +233,7 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     lexicon = spark.sparkContext.broadcast(Lexicon(frequent))  # 2 ** BITS words at most
     found = saved(_pairs(texts, lexicon).where(F.col("n") >= least), "pairs")
     pairs = found.where("key is not null").select("key", "n")
-    top = most_frequent(pairs, MOST_PAIRS)[0].toPandas().sort_values(["n", "key"], ascending=[False, True])
-    by_rank = top["key"].to_numpy(np.int64)
+    by_rank = most_frequent(pairs, MOST_PAIRS)[0].toArrow().sort_by([("n", "descending"), ("key", "ascending")])["key"].to_numpy()
     ranks = np.argsort(by_rank)
     marks = _marks(pairs, F.col("key") % PAIR_MARKS, PAIR_MARKS)
     triples = _triples(texts, lexicon, spark.sparkContext.broadcast((by_rank[ranks], ranks, by_rank, marks)))
