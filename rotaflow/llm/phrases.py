@@ -30,8 +30,9 @@ BITS = 18                  # of a word's id
 MOST_PAIRS = 1 << 20       # pairs with an id of their own
 TILE = 1 << 10             # ids on a tile's side
 DENSE = TILE * TILE // 8   # pairs from which a tile is counted in place
-SLICE = 1 << 21            # tokens counted at once
-WORDS_HELD = 300_000       # distinct words counted before they leave the process
+SLICE = 1 << 20            # tokens counted at once
+SENT = 1 << 16             # rows that leave the process at once
+WORDS_HELD = 150_000       # distinct words counted before they leave the process
 WORD_MARKS = 1 << 24       # marks of rarer words, by checksum
 PAIR_MARKS = (1 << 26) - 5  # marks of frequent pairs, by remainder; a prime number
 _BREAK, _RARE = -1, -2     # stand for the end of a piece and for words without an id
@@ -43,6 +44,12 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(_BREAKS).replace(b"\n", b" . ").split()
 
 
+def _sent(columns: dict) -> Iterator[pa.RecordBatch]:
+    batch = pa.RecordBatch.from_pydict(columns)
+    for start in range(0, len(batch), SENT):
+        yield batch.slice(start, SENT)
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     for batch in batches:
         for lang, text in zip(batch.column("lang"), batch.column("text")):
@@ -55,8 +62,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def taken() -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
             found.pop(b".", None)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "word": [w.decode() for w in found],
-                                              "n": pa.array(found.values(), pa.int64())})
+            yield from _sent({"lang": [lang] * len(found), "word": [w.decode() for w in found], "n": pa.array(found.values(), pa.int64())})
         counts.clear()
 
     for lang, words in _texts(batches):
@@ -172,11 +178,9 @@ def _pairs(texts: DataFrame, lexicon) -> DataFrame:
         for ids in _slices(batches, lexicon.value, rare):
             known = (ids[:-1] >= 0) & (ids[1:] >= 0)
             left, right, n = count_pairs(ids[:-1][known], ids[1:][known])
-            yield pa.RecordBatch.from_pydict({"key": left << BITS | right, "lang": pa.nulls(len(n), pa.string()),
-                                              "phrase": pa.nulls(len(n), pa.string()), "n": n})
-            yield pa.RecordBatch.from_pydict({
-                "key": pa.nulls(len(rare), pa.int64()), "lang": pa.array([lang for lang, _ in rare], pa.string()),
-                "phrase": pa.array([phrase.decode() for _, phrase in rare], pa.string()), "n": pa.array(rare.values(), pa.int64())})
+            yield from _sent({"key": left << BITS | right, "lang": pa.nulls(len(n), pa.string()), "phrase": pa.nulls(len(n), pa.string()), "n": n})
+            yield from _sent({"key": pa.nulls(len(rare), pa.int64()), "lang": pa.array([lang for lang, _ in rare], pa.string()),
+                              "phrase": pa.array([phrase.decode() for _, phrase in rare], pa.string()), "n": pa.array(rare.values(), pa.int64())})
             rare.clear()
 
     return texts.mapInArrow(count, "key long, lang string, phrase string, n long").groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n"))
@@ -196,8 +200,7 @@ def _triples(texts: DataFrame, lexicon, pairs) -> DataFrame:
             ranked = keys[place] == first if len(keys) else np.zeros(len(first), bool)
             left, right, n = count_pairs(ranks[place[ranked]], last[ranked])
             others, n_others = np.unique(first[~ranked] << BITS | last[~ranked], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": np.concatenate([by_rank[left] << BITS | right, others]),
-                                              "n": np.concatenate([n, n_others])})
+            yield from _sent({"key": np.concatenate([by_rank[left] << BITS | right, others]), "n": np.concatenate([n, n_others])})
 
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
