@@ -106,6 +106,30 @@ def worship_domain(clean: DataFrame, assignments: DataFrame, aliases: DataFrame)
                     team.alias("worship_team"), _person("pianist").alias("pianist"), "songs")
 
 
+PEOPLE_OF = {"sermon": ("preacher", "reading"), "volunteer": tuple(d for d, _ in config.VOLUNTEER_DEPARTMENTS),
+             "worship": ("worship_team", "pianist")}
+
+
+def _people_in(col: Column, dtype: T.DataType) -> Column:
+    """Everyone in a field of a record, as ``struct<id, name>``; a person may be an object, a name only or bare text."""
+    nobody = F.array().cast(T.ArrayType(PERSON))
+    if isinstance(dtype, T.ArrayType):
+        return F.coalesce(F.flatten(F.transform(col, lambda x: _people_in(x, dtype.elementType))), nobody)
+    if isinstance(dtype, T.StructType) and "name" not in dtype.names:
+        return F.concat(*[_people_in(col[f.name], f.dataType) for f in dtype.fields if f.name != "department"])
+    named = isinstance(dtype, T.StructType)
+    name = col["name"] if named else col
+    pid = col["id"] if named and "id" in dtype.names else F.lit(None).cast("string")
+    return F.when(F.coalesce(name, F.lit("")) != "", F.array(F.struct(pid.alias("id"), name.alias("name")))).otherwise(nobody)
+
+
+def dataset_people(records: DataFrame, domain: str) -> DataFrame:
+    """Everyone that each record of a dataset names, in the order of the slots; vacant places are left out."""
+    people = [_people_in(F.col(c), records.schema[c].dataType) for c in PEOPLE_OF[domain]]
+    date = F.col("service_date") if "service_date" in records.columns else F.try_to_date("date", "yyyy-MM-dd")
+    return records.select("sheet_id", "source_row", date.alias("service_date"), F.concat(*people).alias("people"))
+
+
 def domain_metadata(clean: DataFrame, sheets: DataFrame) -> DataFrame:
     """For each of ``sheets`` and each dataset: record count and first and last service date.
 

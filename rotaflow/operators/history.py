@@ -99,22 +99,20 @@ def series_progression(sermons: DataFrame) -> DataFrame:
 
 
 def role_participation(assignments: DataFrame, top: int = 3) -> DataFrame:
-    """Per role: slots, people, the busiest person's share and the top three."""
+    """Per role: slots, people, the busiest person's share and the top three; slots without a role are one role, NULL."""
     a = service_rows(assignments)
     per_person = a.groupBy("sheet_id", "role", "person_id").agg(F.count(F.lit(1)).alias("count"))
     per_role = (per_person.groupBy("sheet_id", "role")
                 .agg(F.sum("count").cast("bigint").alias("slots"), F.count(F.lit(1)).alias("people"),
                      F.max("count").alias("busiest")))
     w = Window.partitionBy("sheet_id", "role").orderBy(F.desc("count"), "person_id")
-    ranked = per_person.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= top)
-    tops = (ranked.join(per_role.select("sheet_id", "role", "slots"), ["sheet_id", "role"])
-            .groupBy("sheet_id", "role")
-            .agg(F.array_sort(F.collect_list(F.struct("r", "person_id", "count",
-                                                      (F.col("count") / F.col("slots")).alias("share")))).alias("t")))
-    return (per_role.join(tops, ["sheet_id", "role"])
+    tops = (per_person.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= top)
+            .groupBy(F.col("sheet_id").alias("top_sheet"), F.col("role").alias("top_role"))
+            .agg(F.array_sort(F.collect_list(F.struct("r", "person_id", "count"))).alias("t")))
+    return (per_role.join(tops, (F.col("sheet_id") == F.col("top_sheet")) & F.col("role").eqNullSafe(F.col("top_role")))
             .select("sheet_id", "role", "slots", "people", (F.col("busiest") / F.col("slots")).alias("concentration"),
                     F.transform("t", lambda x: F.struct(x["person_id"].alias("person_id"), x["count"].alias("count"),
-                                                        x["share"].alias("share"))).alias("top"),
+                                                        (x["count"] / F.col("slots")).alias("share"))).alias("top"),
                     (F.col("people") >= 3).alias("good")))
 
 

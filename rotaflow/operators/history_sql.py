@@ -57,7 +57,7 @@ SELECT r.sheet_id, r.role, r.slots, r.people, r.busiest / r.slots AS concentrati
        r.people >= 3 AS good
 FROM (SELECT sheet_id, role, sum(count) AS slots, count(*) AS people, max(count) AS busiest FROM pp GROUP BY ALL) r
 JOIN (SELECT *, row_number() OVER (PARTITION BY sheet_id, role ORDER BY count DESC, person_id) AS rk FROM pp) p
-  ON p.sheet_id = r.sheet_id AND p.role = r.role
+  ON p.sheet_id = r.sheet_id AND p.role IS NOT DISTINCT FROM r.role
 GROUP BY r.sheet_id, r.role, r.slots, r.people, r.busiest""",
                                      extra="pp AS (SELECT sheet_id, role, person_id, count(*) AS count FROM svc GROUP BY ALL)")
 

@@ -15,6 +15,16 @@ from rotaflow import config
 from rotaflow.functions.text import blank_trim, clean_text, display_name, match_key
 
 
+def usable_aliases(aliases: DataFrame) -> DataFrame:
+    """Trimmed alias rows with their ``match_key``; those with a blank alias, id or display name are left out."""
+    rows = (aliases.select("alias_row",
+                           blank_trim("alias").alias("alias"),
+                           blank_trim("person_id").alias("person_id"),
+                           blank_trim("display_name").alias("display_name"))
+            .filter((F.col("alias") != "") & (F.col("person_id") != "") & (F.col("display_name") != "")))
+    return rows.withColumn("match_key", match_key("alias"))
+
+
 def alias_dim(aliases: DataFrame) -> DataFrame:
     """One entry per normalised alias key; the last sheet row wins.
 
@@ -22,13 +32,7 @@ def alias_dim(aliases: DataFrame) -> DataFrame:
     blank are skipped. The aggregate is partial (map-side), so a hot key
     never gathers its rows in one task.
     """
-    rows = (aliases.select("alias_row",
-                           blank_trim("alias").alias("alias"),
-                           blank_trim("person_id").alias("person_id"),
-                           blank_trim("display_name").alias("display_name"))
-            .filter((F.col("alias") != "") & (F.col("person_id") != "") & (F.col("display_name") != "")))
-    return (rows.withColumn("match_key", match_key("alias"))
-            .groupBy("match_key")
+    return (usable_aliases(aliases).groupBy("match_key")
             .agg(F.max_by(F.struct("person_id", "display_name", "alias_row"), F.col("alias_row")).alias("w"))
             .select("match_key", "w.person_id", "w.display_name", "w.alias_row"))
 
@@ -98,12 +102,11 @@ def alias_add(aliases: DataFrame, requests: DataFrame) -> DataFrame:
         .otherwise(F.col("display_name")).alias("display_name"))
 
 
-def added_alias_rows(requests: DataFrame, outcome: DataFrame) -> DataFrame:
-    """The alias rows that ``alias_add`` appends, with their request order."""
+def requested_alias_rows(requests: DataFrame, outcome: DataFrame) -> DataFrame:
+    """The alias rows that the requests add, as they were written, with the time and id of the request."""
     added = outcome.filter(F.col("status") == "added").select("request_id")
     return (requests.join(added, "request_id", "left_semi")
-            .select("alias", "person_id", "display_name",
-                    F.struct("requested_at", "request_id").alias("append_order")))
+            .select("alias", "person_id", "display_name", F.col("requested_at").alias("edited_at"), "request_id"))
 
 
 def person_merge(aliases: DataFrame, merges: DataFrame) -> DataFrame:
@@ -142,7 +145,8 @@ def person_merge(aliases: DataFrame, merges: DataFrame) -> DataFrame:
 def merged_alias_rows(aliases: DataFrame, merges: DataFrame, outcome: DataFrame) -> DataFrame:
     """The alias sheet after the applied merges: source rows repointed, target
     rows renamed (to NULL if the chosen name is), and only the first row kept
-    per exact alias text. Rows without an alias all stay."""
+    per exact alias text. Rows without an alias all stay, and so do all rows
+    if no merge was applied."""
     applied = (merges.join(outcome.filter(F.col("status") == "applied"), "merge_id")
                .select("source_person_id", "target_person_id", "display_name"))
     by_source = applied.select(F.col("source_person_id").alias("person_id"),
@@ -154,9 +158,10 @@ def merged_alias_rows(aliases: DataFrame, merges: DataFrame, outcome: DataFrame)
     renamed = (moved.join(by_target, "person_id", "left")
                .withColumn("display_name", F.when(F.col("kept").isNull(), F.col("display_name")).otherwise(F.col("kept.display_name")))
                .drop("kept"))
-    first = renamed.groupBy("alias").agg(F.min("alias_row").alias("alias_row"))
-    return (renamed.join(first, ["alias", "alias_row"], "left_semi")
-            .unionByName(renamed.filter(F.col("alias").isNull())).select(*aliases.columns))
+    first = renamed.groupBy("alias").agg(F.min("alias_row").alias("first_row"))
+    merged = applied.agg(F.count(F.lit(1)) > 0).scalar()
+    return (renamed.join(first, "alias", "left").where(F.col("alias").isNull() | (F.col("alias_row") == F.col("first_row")) | ~merged)
+            .select(*aliases.columns))
 
 
 def alias_cleanup(aliases: DataFrame) -> DataFrame:
@@ -198,3 +203,18 @@ def display_name_refresh(assignments: DataFrame, aliases: DataFrame) -> DataFram
             .join(dim, "match_key", "left")
             .withColumn("person_name", F.coalesce("fresh", "person_name"))
             .drop("match_key", "fresh"))
+
+
+def alias_conflicts(slots: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Written names that the alias sheet gives to several people, with the use of each name.
+
+    ``slots`` are the filled role slots of the rosters as written. Alias rows
+    with a blank don't count, and neither do several rows for one person.
+    ``winner_id`` is the person that the lookup gives, that of the last row.
+    """
+    shared = (usable_aliases(aliases).groupBy("match_key")
+              .agg(F.array_sort(F.collect_set("person_id")).alias("person_ids"), F.max_by("person_id", "alias_row").alias("winner_id"))
+              .where(F.size("person_ids") > 1))
+    used = (slots.select(match_key("written").alias("match_key"), "sheet_id").groupBy("match_key", "sheet_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("match_key").agg(F.sum("n").alias("assignments"), F.count(F.lit(1)).alias("sheets")))
+    return shared.join(used, "match_key", "left").fillna(0, ["assignments", "sheets"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotaflow.functions.text import clean_text, match_key, scripture_text, split_list, with_service_date
+from rotaflow import config
 from rotaflow.config import CONTENT_FIELDS
 from rotaflow.operators.identity import alias_dim
 from rotaflow.sources.sheets import (content_value, current_exports, data_rows, field_layouts,
@@ -33,10 +34,18 @@ def roster_rows(sheet_rows: DataFrame, registry: DataFrame, header_map: DataFram
     plus ``raw_<field>`` for each content field and the parsed service date.
     """
     current = current_exports(sheet_rows).select("snapshot_id")
-    exported = sheet_rows.join(current, "snapshot_id", "left_semi")
-    layouts = field_layouts(header_layouts(exported, registry), header_map)
-    rows = data_rows(exported, layouts, restrict=False)
-    rows = rows.select("sheet_id", "snapshot_id", (F.col("data_row") + 1).cast("int").alias("source_row"),
+    rows = decoded_rows(sheet_rows.join(current, "snapshot_id", "left_semi"), registry, header_map)
+    return rows.drop("exported_at")
+
+
+def decoded_rows(sheet_rows: DataFrame, registry: DataFrame, header_map: DataFrame, once: bool = True) -> DataFrame:
+    """The same for the data rows of all exports in ``sheet_rows``, with ``exported_at``.
+
+    ``once=False`` keeps repeated deliveries, for results that they can't change.
+    """
+    layouts = field_layouts(header_layouts(sheet_rows, registry), header_map)
+    rows = data_rows(sheet_rows, layouts, restrict=False, once=once)
+    rows = rows.select("sheet_id", "snapshot_id", "exported_at", (F.col("data_row") + 1).cast("int").alias("source_row"),
                        "cells", "slots",
                        *[content_value(f).alias("raw_" + f) for f in CONTENT_FIELDS])
     return with_service_date(rows, "raw_service_date")
@@ -57,11 +66,11 @@ def clean_roster(rows: DataFrame) -> DataFrame:
         .select(*CLEAN_COLUMNS))
 
 
-def slot_values(rows: DataFrame) -> DataFrame:
-    """One row per data row and filled role slot, with the cleaned written name."""
-    exploded = rows.select("sheet_id", "source_row", "service_date", "cells",
+def slot_values(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per data row and filled role slot, with the cleaned written name and the columns in ``keep``."""
+    exploded = rows.select("sheet_id", "source_row", "service_date", "cells", *keep,
                            F.explode(F.coalesce("slots", F.array())).alias("s"))
-    picked = exploded.select("sheet_id", "source_row", "service_date", "s.slot", "s.slot_order", "s.role",
+    picked = exploded.select("sheet_id", "source_row", "service_date", *keep, "s.slot", "s.slot_order", "s.role",
                              "s.department", "s.in_core", "s.in_all",
                              pick_value(F.col("s.cols")).alias("raw"))
     return (picked.withColumn("written", clean_text("raw")).drop("raw")
@@ -88,3 +97,41 @@ def assignments(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     resolved = resolve_written(slot_values(rows), aliases)
     return (resolved.withColumn("year", F.year("service_date"))
             .select(*ASSIGNMENT_COLUMNS))
+
+
+def role_labels(header_map: DataFrame) -> DataFrame:
+    """The name that each role goes by: the configured header of its first slot, without trailing digits.
+
+    Of several headers for that slot the last in code-point order counts. Slots
+    without a role share one label, for a NULL role.
+    """
+    first = F.min_by("header", "slot_order")
+    headers = (header_map.where("slot_order is not null").groupBy("role", "slot_order")
+               .agg(F.max("source_header").alias("header")))
+    return headers.groupBy("role").agg(F.regexp_replace(first, r"[0-9]+$", "").alias("label"))
+
+
+def split_names(slots: DataFrame) -> DataFrame:
+    """``slots`` with a row for each name in a cell that holds several, and its ``place`` there."""
+    separators = "[" + "".join(config.NAME_SEPARATORS) + "]"
+    parts = slots.select("*", F.posexplode(F.split("written", separators)).alias("place", "part"))
+    return parts.withColumn("written", clean_text("part")).drop("part").where("written <> ''")
+
+
+def duty_list(rows: DataFrame, aliases: DataFrame, header_map: DataFrame) -> DataFrame:
+    """Who serves in each role of each roster row, telling apart several people in one cell.
+
+    ``people`` follow the order of the slots, then that within a cell. A person
+    named twice stays where they come first, under the name given there. Slots
+    without a role form one group.
+    """
+    named = resolve_written(split_names(slot_values(rows)), aliases)
+    order = F.struct("slot_order", "place", F.struct(F.col("person_id").alias("id"), F.col("person_name").alias("name")).alias("person"))
+    people = F.transform("named", lambda n: n["person"])
+    ids = F.transform("people", lambda p: p["id"])
+    duties = (named.groupBy("sheet_id", "source_row", "service_date", "role").agg(F.array_sort(F.collect_list(order)).alias("named"))
+              .withColumn("people", people)
+              .withColumn("people", F.filter("people", lambda p, i: F.array_position(ids, p["id"]) == i + 1)))
+    labels = F.broadcast(role_labels(header_map).withColumnRenamed("role", "labelled"))  # one row for each configured role
+    return (duties.join(labels, F.col("role").eqNullSafe(F.col("labelled")), "left")
+            .select("sheet_id", "source_row", "service_date", "role", "label", "people"))

@@ -9,16 +9,19 @@ snapshots) write under a fresh folder in the shared scratch root
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaflow import config
-from rotaflow.operators import (domains, filters, history, identity, people, quality, reports, scheduling,
-                                stats)
+from rotaflow.operators import (domains, filters, history, identity, people, quality, reports, roster, scheduling,
+                                stats, versions)
 from rotaflow.operators.roster import CLEAN_COLUMNS
 from rotaflow.plans.context import RosterContext
 from rotaflow.sinks import writers
 from rotaflow.sources import flat, legacy, mining
+from rotaflow.sources.sheets import numbered_exports
 from rotaflow.sources.sheets import sheet_cells as _sheet_cells
 
 AS_OF = config.DEFAULT_AS_OF
@@ -61,6 +64,25 @@ def roster_assignments(spark, base_dir, out_dir=None):
     return _written(spark, _ctx(spark, base_dir).assignments, "assignments", out_dir)
 
 
+def service_duty_list(spark, base_dir):
+    """Who serves in each role of every service, under the configured role names."""
+    c = _ctx(spark, base_dir)
+    return roster.duty_list(c.rows, c.t.alias_rows, c.t.header_map)
+
+
+def assignment_changes(spark, base_dir):
+    """Who was put into or taken out of which slot, from one export of a roster to the next."""
+    t = _ctx(spark, base_dir).t
+    rows = roster.decoded_rows(t.sheet_rows, t.sheet_registry, t.header_map, once=False)
+    return versions.assignment_changes(rows, numbered_exports(t.sheet_rows), t.alias_rows)
+
+
+def staffing_lead_time(spark, base_dir):
+    """How long before each service its core roles were all filled."""
+    t = _ctx(spark, base_dir).t
+    return versions.staffing_lead_time(roster.decoded_rows(t.sheet_rows, t.sheet_registry, t.header_map, once=False))
+
+
 def roster_issues(spark, base_dir, out_dir=None):
     """Write the validation issues of the current rosters as a table and return it."""
     return _written(spark, quality.roster_issues(_ctx(spark, base_dir).clean), "issues", out_dir)
@@ -153,16 +175,22 @@ def new_names(spark, base_dir):
     return identity.new_names(c.assignments, c.t.alias_rows)
 
 
-def alias_sync(spark, base_dir):
-    """Alias rows to append for roster names the alias sheet lacks."""
+def alias_sync(spark, base_dir, out_dir=None, run_ts=config.DEFAULT_RUN_TS):
+    """Append the roster names that the alias sheet lacks, write the new sheet, and return the rows appended."""
     c = _ctx(spark, base_dir)
-    return identity.alias_sync(c.assignments, c.t.alias_rows)
+    rows = identity.alias_sync(c.assignments, c.t.alias_rows)
+    stamped = rows.withColumn("edited_at", F.lit(run_ts).cast("timestamp"))
+    _written(spark, writers.appended(c.t.alias_rows, stamped, "alias_row", "match_key"), "aliases", out_dir)
+    return rows
 
 
-def alias_add(spark, base_dir):
-    """Outcome of the alias requests."""
+def alias_add(spark, base_dir, out_dir=None):
+    """Append the requested aliases that don't exist yet, write the new sheet, and return the outcome of each request."""
     t = _ctx(spark, base_dir).t
-    return identity.alias_add(t.alias_rows, t.alias_requests)
+    outcome = identity.alias_add(t.alias_rows, t.alias_requests)
+    rows = identity.requested_alias_rows(t.alias_requests, outcome)
+    _written(spark, writers.appended(t.alias_rows, rows, "alias_row", "edited_at", "request_id"), "aliases", out_dir)
+    return outcome
 
 
 def person_merge(spark, base_dir, out_dir=None):
@@ -173,6 +201,24 @@ def person_merge(spark, base_dir, out_dir=None):
     return outcome
 
 
+ALIAS_EDITS = {"alias_add": alias_add, "person_merge": person_merge, "alias_sync": alias_sync}
+
+
+def alias_snapshot_write(spark, base_dir, out_dir=None, edits=tuple(ALIAS_EDITS)):
+    """Write the alias sheet anew after each kind of edit, each made to the sheet as it is, and return all rows."""
+    root = out_dir or writers.new_run_dir(spark, "alias-snapshots")
+    for edit in edits:
+        ALIAS_EDITS[edit](spark, base_dir, f"{root}/{edit}")
+    sheets = (spark.read.parquet(f"{root}/{edit}").withColumn("job", F.lit(edit)) for edit in edits)
+    return reduce(DataFrame.unionByName, sheets).select("job", "alias_row", "alias", "person_id", "display_name")
+
+
+def alias_conflicts(spark, base_dir):
+    """Written names that the alias sheet gives to several people, and how many assignments hang on each."""
+    c = _ctx(spark, base_dir)
+    return identity.alias_conflicts(roster.slot_values(c.rows), c.t.alias_rows)
+
+
 def alias_cleanup(spark, base_dir, out_dir=None):
     """Write the de-duplicated alias sheet and return it."""
     return _written(spark, identity.alias_cleanup(_ctx(spark, base_dir).t.alias_rows), "clean-aliases", out_dir)
@@ -250,6 +296,23 @@ def domain_publish_by_year(spark, base_dir, out_dir=None, names=("sermon", "volu
     return writers.publish_by_year(spark, {n: c.domain(n) for n in names}, root)
 
 
+def published_dataset_read(spark, base_dir, domain="volunteer", version="latest", locations=None):
+    """People named by each record of a published dataset, of one year or of the latest copy.
+
+    ``locations`` are searched in order for the dataset; the first that has it
+    is read. Without any, the dataset is published to an archive first, which
+    stands second to a current location that is still empty.
+    """
+    if locations is None:
+        root = writers.new_run_dir(spark, "published")
+        locations = (f"{root}/current", f"{root}/archive")
+        domain_publish_by_year(spark, base_dir, locations[1], (domain,))
+    found = writers.find_dataset(spark, locations, domain)
+    if found is None:
+        raise FileNotFoundError(f"{domain} is not published in any of {locations}")
+    return domains.dataset_people(writers.read_dataset(spark, found, domain, version), domain)
+
+
 def envelope_export(spark, base_dir, out_dir=None, names=("sermon", "volunteer", "worship"), run_ts=config.DEFAULT_RUN_TS):
     """Write one JSON envelope per sheet, dataset and year; return the written documents."""
     c = _ctx(spark, base_dir)
@@ -291,14 +354,18 @@ def grid_writeback(spark, base_dir, out_dir=None, mode="overwrite"):
     return spark.read.parquet(path)
 
 
-def legacy_domain_read(spark, base_dir):
-    """Person references of the old system's published documents."""
-    return legacy.person_references(_ctx(spark, base_dir).t.legacy_docs)
+def legacy_domain_read(spark, base_dir, out_dir=None):
+    """Person references of the old system's published documents; the number of unreadable ones is written as a table."""
+    docs = _ctx(spark, base_dir).t.legacy_docs
+    _written(spark, legacy.unreadable_documents(docs), "unreadable-documents", out_dir)
+    return legacy.person_references(docs)
 
 
-def legacy_domain_merge(spark, base_dir):
-    """Merged legacy datasets per sheet and dataset, recounted."""
-    return legacy.merge_documents(_ctx(spark, base_dir).t.legacy_docs)
+def legacy_domain_merge(spark, base_dir, out_dir=None):
+    """Write the merged legacy datasets without ids, and return their counts per sheet and dataset."""
+    docs = _ctx(spark, base_dir).t.legacy_docs
+    legacy.write_merged(docs, out_dir or writers.new_run_dir(spark, "legacy-datasets"))
+    return legacy.merge_documents(docs)
 
 
 # ---- filters and lookups -------------------------------------------------------------------

@@ -9,9 +9,10 @@ never overwritten by the job that reads it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +42,30 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with gap-free numbers from 1 in ``number``, in the given order.
+
+    Each task sorts one range of the rows, which are kept in the shared folder,
+    as ranges are drawn anew whenever they are computed. The numbers of rows in
+    the ranges before are then added. ``order`` must tell all rows apart.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    path = write_snapshot(ranged, new_run_dir(rows.sparkSession, "numbered"))
+    # An increasing id holds its partition in the upper bits and the place there in the lower 33.
+    kept = (rows.sparkSession.read.schema(ranged.schema).parquet(path)
+            .withColumns({"_range": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND((1 << 33) - 1)}))
+    earlier = F.sum("n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = kept.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).select("_range", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    return kept.join(ranges, "_range").withColumn("number", F.col("_before") + F.col("_place") + 1).drop("_range", "_place", "_before")
+
+
+def appended(table: DataFrame, rows: DataFrame, position: str, *order: str) -> DataFrame:
+    """``table`` and after it ``rows``, which take the positions after its last one, one by one in the given order."""
+    last = F.coalesce(table.agg(F.max(position)).scalar(), F.lit(0))
+    added = numbered(rows, *order).withColumn(position, (last + F.col("number")).cast("bigint"))
+    return table.unionByName(added.select(*table.columns))
+
+
 def _as_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.ArrayType, T.MapType)):
         return F.when(F.coalesce(F.size(col), F.lit(0)) <= 0, F.lit("")).otherwise(F.to_json(col))
@@ -177,6 +202,11 @@ def publish_by_year(spark: SparkSession, domains: dict[str, DataFrame], root: st
     return reduce(DataFrame.unionByName, counts)
 
 
+def find_dataset(spark: SparkSession, roots: Sequence[str], name: str) -> str | None:
+    """The first of several locations where a dataset was published."""
+    return next((root for root in roots if runs.exists(spark, f"{root}/{name}/sheets")), None)
+
+
 def read_dataset(spark: SparkSession, root: str, name: str, version: str = "latest") -> DataFrame:
     """A published dataset: the records of one year with ids, or the latest copy of all years without ids."""
     path = f"{root}/{name}"

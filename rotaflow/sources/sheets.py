@@ -9,7 +9,7 @@ once per export, so that per-row work needs one join and no pivot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotaflow.functions.text import is_blank, utrim
@@ -140,17 +140,36 @@ def content_value(field: str) -> Column:
     return pick_value(F.try_element_at(F.col("content"), F.lit(field)))
 
 
-def data_rows(sheet_rows: DataFrame, layouts: DataFrame, restrict: bool = True) -> DataFrame:
+def numbered_exports(sheet_rows: DataFrame) -> DataFrame:
+    """``exports`` with each one's place among those of its sheet, ``nth`` from 1, and their number, ``of``.
+
+    Exports are ordered by export time, then snapshot_id. Each month of a sheet
+    is ordered by itself and starts after the months before it, so a sheet with
+    many exports isn't sorted in one task.
+    """
+    dated = exports(sheet_rows).withColumn("month", F.trunc("exported_at", "month"))
+    earlier = Window.partitionBy("sheet_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (dated.groupBy("sheet_id", "month").agg(F.count(F.lit(1)).alias("n"))
+              .select("sheet_id", "month", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                      F.sum("n").over(Window.partitionBy("sheet_id")).alias("of")))
+    within = F.row_number().over(Window.partitionBy("sheet_id", "month").orderBy("exported_at", "snapshot_id"))
+    return (dated.withColumn("within", within).join(months, ["sheet_id", "month"])
+            .withColumn("nth", F.col("before") + F.col("within")).drop("month", "within", "before"))
+
+
+def data_rows(sheet_rows: DataFrame, layouts: DataFrame, restrict: bool = True, once: bool = True) -> DataFrame:
     """Data rows of the exports in ``layouts``, each carrying its export's layout.
 
     data_row counts data rows from 1: exports are complete, so it is the sheet
     row number less the header rows. Wholly empty rows are kept. With
     ``restrict=False`` the caller has already limited ``sheet_rows`` to the
-    exports of ``layouts``, and repeated deliveries are dropped directly.
+    exports of ``layouts``, and repeated deliveries are dropped directly. With
+    ``once=False`` they stay, which saves a shuffle of all cells where repeated
+    rows don't matter.
     """
     if restrict:
         sheet_rows = sheet_rows.join(layouts.select("snapshot_id"), "snapshot_id", "left_semi")
-    rows = distinct_rows(sheet_rows)
+    rows = distinct_rows(sheet_rows) if once else sheet_rows
     return (rows.join(layouts.drop("sheet_id"), "snapshot_id")
             .filter(F.col("row_no") > F.col("header_rows"))
             .withColumn("data_row", (F.col("row_no") - F.col("header_rows")).cast("int")))

@@ -16,7 +16,7 @@ CASES = sorted(reference_sql().items())
 # Jobs whose inputs reach the odd rows most directly (nulls in the metadata,
 # repeated alias keys, a slot configured without a role, reset markers).
 ODD_CASES = ("roster_clean", "roster_assignments", "alias_dim", "volunteer_stats", "recent_role_mix",
-             "multi_role_people", "availability", "metadata_upsert", "run_status", "alias_add", "person_merge",
+             "multi_role_people", "role_participation", "availability", "metadata_upsert", "run_status", "alias_add", "person_merge",
              "alias_cleanup", "snapshot_changes", "landing_audit", "schema_drift")
 
 
