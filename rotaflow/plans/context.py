@@ -20,17 +20,18 @@ from rotaflow.sources.tables import Tables
 
 
 class RosterContext:
-    """Derived roster tables over one folder of source tables."""
+    """Derived roster tables over one folder of source tables; ``exports`` names the table of sheet exports."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, exports: str = "sheet_rows"):
         self.spark = spark
         self.base_dir = base_dir
         self.t = Tables(spark, base_dir)
+        self.sheet_rows = getattr(self.t, exports)
 
     @cached_property
     def current(self) -> DataFrame:
         """Current export per sheet: sheet_id, snapshot_id, exported_at."""
-        return current_exports(self.t.sheet_rows)
+        return current_exports(self.sheet_rows)
 
     @cached_property
     def sheets(self) -> DataFrame:
@@ -45,7 +46,7 @@ class RosterContext:
         clean roster, the assignments and every derived branch read them;
         a lost block is recomputed from lineage.
         """
-        rows = roster.roster_rows(self.t.sheet_rows, self.t.sheet_registry, self.t.header_map)
+        rows = roster.roster_rows(self.sheet_rows, self.t.sheet_registry, self.t.header_map)
         return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property

@@ -293,7 +293,19 @@ def domain_publish_by_year(spark, base_dir, out_dir=None, names=("sermon", "volu
     """Publish the datasets per sheet and year plus latest copies; return counts."""
     c = _ctx(spark, base_dir)
     root = out_dir or writers.new_run_dir(spark, "publish")
-    return writers.publish_by_year(spark, {n: c.domain(n) for n in names}, root)
+    return writers.publish_by_year(spark, {n: c.domain(n) for n in names}, root, c.current)
+
+
+def publish_year_removal(spark, base_dir, out_dir=None, names=("sermon", "volunteer", "worship")):
+    """Publish all rosters, then those anew whose old years were cleared out; return every slice that exists afterwards.
+
+    Years without rows in the newer export stay published and are marked as outdated.
+    """
+    root = out_dir or writers.new_run_dir(spark, "publish")
+    for exports in ("sheet_rows", "rollover_rows"):
+        c = RosterContext(spark, base_dir, exports)
+        writers.publish_by_year(spark, {n: c.domain(n) for n in names}, root, c.current)
+    return reduce(DataFrame.unionByName, [writers.published_slices(spark, root, n) for n in names])
 
 
 def published_dataset_read(spark, base_dir, domain="volunteer", version="latest", locations=None):

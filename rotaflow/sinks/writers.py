@@ -163,57 +163,71 @@ def record_year(records: DataFrame) -> Column:
     return F.year(F.try_to_date(F.col("date"), "yyyy-MM-dd"))
 
 
-def _yearly_records(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each sheet's records of a year from the newest run that had any; undated ones from the sheet's newest run only.
+SLICES = "sheet_id bigint, year int, run bigint, snapshot_id bigint, record_count bigint, outdated boolean"
+UNDATED = 0                # the year of records without a date, in storage
 
-    ``entries`` names the finished runs of each sheet.
+
+def _slices(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    newest = runs.newest_run(spark, f"{path}/slices", before)
+    return spark.createDataFrame([], SLICES) if newest is None else spark.read.schema(SLICES).parquet(f"{path}/slices/run={newest}")
+
+
+def published_slices(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """What a published dataset consists of: a row for each sheet and year (NULL: undated records).
+
+    ``snapshot_id`` is the export that the records come from. ``outdated`` tells
+    that a newer export of the sheet was published and had no records of the year.
     """
-    last = entries.groupBy("sheet_id").agg(F.max("run").alias("last_run"))
-    finished = stored.join(entries, ["sheet_id", "run"], "left_semi").withColumn("slice", F.coalesce("year", F.lit(0)))
-    newest = (finished.groupBy("sheet_id", "slice").agg(F.max("run").alias("run")).join(last, "sheet_id")
-              .where("slice <> 0 or run = last_run").select("sheet_id", "slice", "run"))
-    return finished.join(newest, ["sheet_id", "slice", "run"], "left_semi").drop("slice", "run")
+    return (_slices(spark, f"{root}/{name}").withColumn("year", F.nullif("year", F.lit(UNDATED)))
+            .select(F.lit(name).alias("domain"), "sheet_id", "year", "snapshot_id", "record_count", "outdated"))
 
 
 def publish_by_year(spark: SparkSession, domains: dict[str, DataFrame], root: str,
                     sheets: DataFrame | None = None, run: int | None = None) -> DataFrame:
-    """Publish each dataset by sheet and year, and a ``latest`` copy without ids.
+    """Publish each dataset by sheet and year, and a copy without ids for ``latest``.
 
     Replaces the years that a sheet has in the input, and its undated records;
-    its other years stay. ``sheets`` names the sheets published, also those
-    without records (default: the sheets of the records). ``read_dataset``
-    reads the result. Returns the record count per dataset, sheet and year.
+    its other years stay and aren't touched. ``sheets`` names the sheets
+    published, also those without records, with the ``snapshot_id`` shown
+    (default: the sheets of the records). A list of all slices is written last;
+    ``read_dataset`` reads what it names. Returns the record count per dataset,
+    sheet and year.
     """
     run = runs.new_run() if run is None else run
     counts = []
     for name, records in domains.items():
         path = f"{root}/{name}"
-        runs.write_run(records.withColumn("year", record_year(records)), f"{path}/yearly", run)
+        runs.write_run(records.withColumn("year", F.coalesce(record_year(records), F.lit(UNDATED))), f"{path}/yearly", run)
         written = spark.read.parquet(f"{path}/yearly/run={run}")
-        replaced = (written if sheets is None else sheets).select("sheet_id").distinct()
-        earlier = (runs.stored(spark, f"{path}/sheets", runs.SHEETS).where(F.col("run") < run)
-                   .join(replaced, "sheet_id", "left_semi").select("sheet_id", "run"))
-        entries = earlier.unionByName(replaced.withColumn("run", F.lit(run).cast("bigint")))
-        latest = _yearly_records(spark.read.parquet(f"{path}/yearly"), entries)
-        runs.write_run(strip_ids(latest.drop("year")), f"{path}/latest", run)
-        runs.replace_sheets(replaced, path, run)
-        counts.append(written.groupBy("sheet_id", "year").agg(F.count(F.lit(1)).alias("record_count"))
-                      .select(F.lit(name).alias("domain"), "sheet_id", F.col("year").cast("int").alias("year"), "record_count"))
+        runs.write_run(strip_ids(written), f"{path}/latest", run)
+        replaced = (written if sheets is None else sheets).select("sheet_id").distinct().withColumn("replaced", F.lit(True))
+        shown = (sheets if sheets is not None and "snapshot_id" in sheets.columns else replaced.withColumn("snapshot_id", F.lit(None)))
+        new = (written.groupBy("sheet_id", "year").agg(F.count(F.lit(1)).alias("record_count"))
+               .join(shown.select("sheet_id", F.col("snapshot_id").cast("bigint")), "sheet_id", "left"))
+        kept = (_slices(spark, path, run).join(new, ["sheet_id", "year"], "left_anti").join(replaced, "sheet_id", "left")
+                .where(F.col("replaced").isNull() | (F.col("year") != UNDATED))
+                .withColumn("outdated", F.col("outdated") | F.col("replaced").isNotNull()).drop("replaced"))
+        runs.write_run(new.withColumns({"run": F.lit(run).cast("bigint"), "outdated": F.lit(False)}).unionByName(kept), f"{path}/slices", run)
+        counts.append(new.select(F.lit(name).alias("domain"), "sheet_id", F.nullif("year", F.lit(UNDATED)).alias("year"), "record_count"))
     return reduce(DataFrame.unionByName, counts)
 
 
 def find_dataset(spark: SparkSession, roots: Sequence[str], name: str) -> str | None:
     """The first of several locations where a dataset was published."""
-    return next((root for root in roots if runs.exists(spark, f"{root}/{name}/sheets")), None)
+    return next((root for root in roots if runs.exists(spark, f"{root}/{name}/slices")), None)
 
 
 def read_dataset(spark: SparkSession, root: str, name: str, version: str = "latest") -> DataFrame:
     """A published dataset: the records of one year with ids, or the latest copy of all years without ids."""
-    path = f"{root}/{name}"
-    if version == "latest":
-        return runs.current_rows(spark, path, "latest")
-    entries = runs.stored(spark, f"{path}/sheets", runs.SHEETS).select("sheet_id", "run")
-    return _yearly_records(spark.read.parquet(f"{path}/yearly").where(F.col("year") == int(version)), entries)
+    path, slices = f"{root}/{name}", _slices(spark, f"{root}/{name}").select("sheet_id", "year", "run")
+    if version != "latest":
+        slices = slices.where(F.col("year") == int(version))
+    live = [row.run for row in slices.select("run").distinct().collect()]  # numbers of runs only
+    copy = f"{path}/latest" if version == "latest" else f"{path}/yearly"
+    rows = runs.rows_of(spark, copy, live or [runs.newest_run(spark, copy)])
+    if version != "latest":
+        rows = rows.where(F.col("year") == int(version))
+    return rows.join(slices, ["sheet_id", "year", "run"], "left_semi").drop("year", "run")
 
 
 def envelope_documents(records: DataFrame, domain: str, run_ts) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 ROSTER_TABLES = (
     "sheet_rows", "sheet_registry", "header_map", "alias_rows", "person_sheet",
     "person_merges", "person_edits", "alias_requests", "staffing_requests",
-    "run_log", "legacy_docs",
+    "run_log", "legacy_docs", "rollover_rows",
 )
 
 
@@ -22,7 +22,7 @@ SHEET_ROWS_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
-FIXED_SCHEMAS = {"sheet_rows": SHEET_ROWS_SCHEMA}
+FIXED_SCHEMAS = {"sheet_rows": SHEET_ROWS_SCHEMA, "rollover_rows": SHEET_ROWS_SCHEMA}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -42,9 +42,8 @@ def test_snapshots_after_each_edit(spark, folder):
         found.setdefault(r.job, []).append(tuple(r)[1:])
     order = lambda rows: sorted(rows, key=str)
     assert order(found["alias_add"]) == order([*SHEET, (10, "first", "p7", "F"), (11, "ann", "p9", ""), (12, "late", "p9", "Late")])
-    assert order(found["alias_sync"]) == order([*SHEET, (10, "Bo Z", "person_boz", "Bo Z"), (11, "Cy", "person_cy", "Cy"), (12, "Zed", "person_zed", "Zed"),
-                                                (13, "Ann L", "person_annl", "Ann L")]) or \
-        [r[1] for r in sorted(r for r in found["alias_sync"] if r[0] > 9)] == sorted(["Ann L", "Bo Z", "Cy", "Zed"], key=lambda n: n.lower().replace(" ", ""))
+    assert order(found["alias_sync"]) == order([*SHEET, (10, "Ann L", "person_annl", "Ann L"), (11, "Bo Z", "person_boz", "Bo Z"),
+                                                (12, "Cy", "person_cy", "Cy"), (13, "Zed", "person_zed", "Zed")])
     assert order(found["person_merge"]) == order([(3, "Ann", "p2", "Ann L"), (5, " ann", "p2", "Ann L"), (7, "Bo", "p2", "Ann L"), (9, None, "p2", "Ann L"), (9, None, "", "")])
     assert set(spark.read.parquet(os.path.join(out, "alias_add")).columns) == {*NAMES, "edited_at"}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rotaflow.operators import domains, roster
 from rotaflow.plans import jobs
 from rotaflow.plans.batch_refresh import refresh_sheets, refreshed
-from rotaflow.sinks.writers import read_dataset
+from rotaflow.sinks.writers import publish_by_year, published_slices, read_dataset
 from rotaflow.sources.sheets import current_exports
 from rotaflow.sources.tables import read_table
 from rotaflow.streaming import refresh
@@ -71,6 +71,28 @@ def test_unchanged_exports_show_the_rows_kept(spark, small_dir, scratch_dir):
     clean = refreshed(spark, out, "clean").select(*roster.CLEAN_COLUMNS).collect()
     assert len(clean) == 3 and {r.snapshot_id for r in clean} == {5}
     assert not os.path.exists(os.path.join(out, "clean", "run=1")), "the unchanged export isn't cleaned again"
+    log = {r.snapshot_id: tuple(r)[2:4] + tuple(r)[5:] for r in refresh.refresh_log(spark, out).collect()}
+    assert log == {2: (True, "first_run", 3, 3, 0, 0), 5: (True, "no_change", 3, 3, 0, 0), 1: (None, "stale", None, None, None, None)}
+
+
+def test_years_without_new_rows_stay_published(spark, scratch_dir):
+    """Sheet 3 is published again without 2023 and without undated records, sheet 4 isn't."""
+    records = lambda rows: spark.createDataFrame(rows, "sheet_id long, source_row int, service_date date, preacher struct<id: string, name: string>")
+    shown = lambda *pairs: spark.createDataFrame(pairs, "sheet_id long, snapshot_id long")
+    day, ann, bo = dt.date, ("p1", "Ann"), ("p2", "Bo")
+    old = records([(3, 2, day(2023, 1, 1), ann), (3, 3, day(2024, 1, 7), ann), (3, 4, None, bo), (4, 2, day(2023, 1, 1), bo)])
+    new = records([(3, 2, day(2024, 1, 7), bo), (3, 3, day(2025, 1, 5), bo)])
+    publish_by_year(spark, {"sermon": old}, scratch_dir, shown((3, 30), (4, 40)))
+    slices = lambda: sorted((tuple(r)[1:] for r in published_slices(spark, scratch_dir, "sermon").collect()), key=str)
+    assert slices() == [(3, 2023, 30, 1, False), (3, 2024, 30, 1, False), (3, None, 30, 1, False), (4, 2023, 40, 1, False)]
+    for _ in range(2):  # publishing again changes nothing
+        publish_by_year(spark, {"sermon": new}, scratch_dir, shown((3, 31)))
+        assert slices() == [(3, 2023, 30, 1, True), (3, 2024, 31, 1, False), (3, 2025, 31, 1, False), (4, 2023, 40, 1, False)]
+        latest = read_dataset(spark, scratch_dir, "sermon").collect()
+        assert sorted((r.sheet_id, r.service_date.year, r.preacher) for r in latest) == [(3, 2023, "Ann"), (3, 2024, "Bo"), (3, 2025, "Bo"), (4, 2023, "Bo")]
+    assert [r.preacher.id for r in read_dataset(spark, scratch_dir, "sermon", "2024").collect()] == ["p2"]
+    publish_by_year(spark, {"sermon": new.limit(0)}, scratch_dir, shown((4, 41)))
+    assert slices()[-1] == (4, 2023, 40, 1, True), "a sheet without records keeps its years"
 
 
 def test_sheets_with_headers_only_have_empty_datasets(spark, small_dir):
