@@ -340,3 +340,26 @@ def scripture_books(sermons: DataFrame, year=None) -> DataFrame:
 
 def month_rows(df: DataFrame, year_month: str) -> DataFrame:
     return df.filter(in_month("service_date", year_month))
+
+
+def volunteer_retention(assignments: DataFrame) -> DataFrame:
+    """How each roster wins, keeps and loses people from quarter to quarter.
+
+    ``kept`` served in the quarter before too, ``returned`` in an earlier one only,
+    ``dormant`` have served before but not now. Quarters without service
+    between a sheet's first and last one have a row too.
+    """
+    quarter = F.trunc("service_date", "quarter").alias("quarter")
+    served = service_rows(assignments).select("sheet_id", "person_id", quarter).distinct()
+    last = F.lag("quarter").over(Window.partitionBy("sheet_id", "person_id").orderBy("quarter"))
+    counts = (served.withColumn("last", last).groupBy("sheet_id", "quarter")
+              .agg(F.count(F.lit(1)).alias("active"), F.count_if(F.col("last").isNull()).alias("new_people"),
+                   F.count_if(F.col("last") == F.add_months("quarter", -3)).alias("kept")))
+    span = (counts.groupBy("sheet_id").agg(F.min("quarter").alias("first"), F.max("quarter").alias("end"))
+            .select("sheet_id", F.explode(F.expr("sequence(first, end, interval 3 months)")).alias("quarter")))
+    rows = span.join(counts, ["sheet_id", "quarter"], "left").fillna(0, ["active", "new_people", "kept"])
+    by_quarter = Window.partitionBy("sheet_id").orderBy("quarter")
+    before = F.lag("active").over(by_quarter)
+    return rows.select("sheet_id", "quarter", "active", "new_people", "kept", (F.col("active") - F.col("new_people") - F.col("kept")).alias("returned"),
+                       (F.sum("new_people").over(by_quarter) - F.col("active")).alias("dormant"),
+                       F.when(before > 0, F.col("kept") / before).alias("retention"))

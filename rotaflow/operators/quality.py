@@ -138,15 +138,30 @@ def schema_drift(sheet_rows: DataFrame, registry: DataFrame, header_map: DataFra
                     "new_headers", "strict_invalid"))
 
 
-def suggest_field(header: F.Column) -> F.Column:
-    """Suggested standard field for a header: trailing digits dropped, then the
-    first known column name it contains, else lower case with '_' for spaces."""
-    base = F.regexp_replace(header, r"\d+$", "")
-    out = None
-    for term, field in config.MAPPING_TERMS:
-        hit = base.contains(term)
-        out = F.when(hit, F.lit(field)) if out is None else out.when(hit, F.lit(field))
-    return out.otherwise(F.lower(F.regexp_replace(base, " ", "_")))
+def _bare(header) -> F.Column:
+    """A header without white space and trailing digits."""
+    return F.regexp_replace(F.regexp_replace(header, r"(?U)\s+", ""), r"[0-9]+$", "")
+
+
+def suggested_fields(headers: DataFrame, header_map: DataFrame) -> DataFrame:
+    """``headers`` with a suggested standard field for each ``header`` that isn't configured.
+
+    It is that of the longest configured column name which the header contains,
+    or which contains the header, both without white space and trailing digits.
+    A number names the slot of a role: with ``team1`` configured as ``team_1``,
+    ``team3`` becomes ``team_3``. Without such a name the header itself serves, in
+    lower case and with ``_`` for spaces.
+    """
+    known = F.broadcast(header_map.select(_bare("source_header").alias("name"), F.coalesce("role", "field").alias("role"), "field")
+                        .where("name <> ''").distinct())  # fixed configuration
+    bare = _bare(F.col("header"))
+    alike = (bare != "") & (bare.contains(F.col("name")) | F.col("name").contains(bare))
+    number = F.regexp_extract("header", r"([0-9]+)$", 1)
+    field = F.when((number != "") & (F.col("k.role") != F.col("k.field")), F.concat_ws("_", "k.role", number)).otherwise(F.col("k.field"))
+    plain = F.lower(F.regexp_replace(F.regexp_replace("header", r"\s*[0-9]+$", ""), " ", "_"))
+    return (headers.join(known, alike, "left").groupBy(*headers.columns)
+            .agg(F.min_by(F.struct("role", "field"), F.struct(-F.length("name"), "name", "field")).alias("k"))
+            .withColumn("suggested_field", F.coalesce(field, plain)).drop("k"))
 
 
 def mapping_suggestions(sheet_rows: DataFrame, registry: DataFrame, header_map: DataFrame) -> DataFrame:
@@ -157,11 +172,9 @@ def mapping_suggestions(sheet_rows: DataFrame, registry: DataFrame, header_map:
             .join(_known_headers(header_map), "header", "left")
             .filter(F.col("known").isNull() & ~F.col("header").rlike(r"^Column\d+$")
                     & ~F.col("header").startswith("Unnamed")))
-    return (cols.groupBy("header")
-            .agg(F.countDistinct("snapshot_id").alias("exports"),
-                 F.min(F.when(F.col("department") != "", F.col("department"))).alias("department"))
-            .select("header", suggest_field(F.col("header")).alias("suggested_field"),
-                    F.coalesce("department", F.lit("")).alias("department"), "exports"))
+    headers = cols.groupBy("header").agg(F.countDistinct("snapshot_id").alias("exports"),
+                                         F.min(F.when(F.col("department") != "", F.col("department"))).alias("department"))
+    return suggested_fields(headers, header_map).select("header", "suggested_field", F.coalesce("department", F.lit("")).alias("department"), "exports")
 
 
 def snapshot_fingerprints(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
@@ -264,3 +277,34 @@ def role_whitelist_check(assignments: DataFrame, whitelist) -> DataFrame:
     if not whitelist:
         return assignments.select(*cols).filter(F.lit(False))
     return assignments.filter(~F.coalesce(F.col("role").isin(*whitelist), F.lit(False))).select(*cols)
+
+
+def validation_history(run_log: DataFrame, last_n: int = 10) -> DataFrame:
+    """The newest ``last_n`` validated runs of each sheet since its last reset, and how errors changed.
+
+    ``error_change`` compares a run with the validated one before it, even if that
+    is too old to be listed. Failed runs in between don't count.
+    """
+    order = F.struct("run_ts", "run_id")
+    resets = run_log.where("reason = 'reset'").groupBy("sheet_id").agg(F.max(order).alias("reset_at"))
+    valid = (run_log.where("success").join(resets, "sheet_id", "left").where(F.col("reset_at").isNull() | (order > F.col("reset_at"))))
+    newest = Window.partitionBy("sheet_id").orderBy(F.desc("run_ts"), F.desc("run_id"))
+    counts = ("success_rows", "warning_rows", "error_rows")
+    # One run more than asked for, to compare the oldest with; Spark cuts each sheet's runs before the shuffle.
+    recent = valid.withColumn("recency", F.row_number().over(newest)).where(F.col("recency") <= last_n + 1)
+    return (recent.withColumn("error_change", F.col("error_rows") - F.lead("error_rows").over(newest)).where(F.col("recency") <= last_n)
+            .select("sheet_id", "recency", "run_id", "run_ts", F.col("row_count").alias("total_rows"), *counts, "error_change"))
+
+
+def recognised_exports(sheet_rows: DataFrame, header_rows: DataFrame, header_map: DataFrame, rows: DataFrame) -> DataFrame:
+    """What was recognised in each export: its header rows, data rows, rows with a date, and configured fields.
+
+    ``rows`` are the decoded rows of all exports, read with these ``header_rows``.
+    """
+    counts = rows.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("data_rows"), F.count("service_date").alias("dated_rows"))
+    known = F.broadcast(header_map.select(F.col("source_header").alias("header"), "field"))  # fixed configuration
+    fields = (header_layouts(sheet_rows, header_rows).select("snapshot_id", F.explode("headers").alias("header")).join(known, "header")
+              .groupBy("snapshot_id").agg(F.array_sort(F.collect_set("field")).alias("fields")))
+    return (exports(sheet_rows).select("snapshot_id", "sheet_id").join(header_rows, "snapshot_id")
+            .join(counts, "snapshot_id", "left").join(fields, "snapshot_id", "left").fillna(0, ["data_rows", "dated_rows"])
+            .select("snapshot_id", "sheet_id", "header_rows", "data_rows", "dated_rows", F.coalesce("fields", F.array().cast("array<string>")).alias("fields")))

@@ -62,19 +62,22 @@ def _heading(text: Column, fmt: str, level: int) -> Column:
     return text
 
 
-def weekly_previews(sermons: DataFrame, volunteers: DataFrame, sheets: DataFrame, dates, fmt: str = "text") -> DataFrame:
+def weekly_previews(sermons: DataFrame, volunteers: DataFrame, sheets: DataFrame, dates, labels: dict[str, str],
+                    fmt: str = "text") -> DataFrame:
     """One preview per roster and date: the sermon, then the worship, technical,
-    education and outreach departments. Blank items are left out; a missing
-    record reads as pending."""
+    education and outreach departments. ``labels`` name fields and roles; those
+    it lacks go by their key. Blank items are left out; a missing record reads as
+    pending."""
     if fmt not in ("text", "markdown", "html"):
         raise ValueError(f"unknown format: {fmt}")
     grid = sheets.select("sheet_id", F.explode(F.array(*[F.lit(d).cast("date") for d in dates])).alias("service_date"))
-    s_first = (sermons.groupBy("sheet_id", "service_date")
+    shown = F.col("service_date").isin(list(dates))
+    s_first = (sermons.where(shown).groupBy("sheet_id", "service_date")
                .agg(F.min_by(F.struct("sermon", "preacher", "reading", "songs"), F.col("source_row")).alias("s")))
-    v_first = (volunteers.groupBy("sheet_id", "service_date")
+    v_first = (volunteers.where(shown).groupBy("sheet_id", "service_date")
                .agg(F.min_by(F.struct("worship", "technical", "education", "outreach"), F.col("source_row")).alias("v")))
     j = grid.join(s_first, ["sheet_id", "service_date"], "left").join(v_first, ["sheet_id", "service_date"], "left")
-    L = config.ROLE_LABELS
+    named = lambda key: labels.get(key) or key.replace("_", " ").capitalize()
     pending = F.lit(config.PENDING_LABEL)
 
     def section(title: str, present: Column, items: list[Column]) -> Column:
@@ -84,23 +87,23 @@ def weekly_previews(sermons: DataFrame, volunteers: DataFrame, sheets: DataFrame
         return F.concat_ws("\n", _heading(F.lit(title), fmt, 3),
                            F.when(present, body).otherwise(_item(title, pending, fmt)))
 
-    sermon = section(L["sermon"], F.col("s").isNotNull(), [
-        _item(L["sermon_title"], F.col("s.sermon.title"), fmt), _item(L["series"], F.col("s.sermon.series"), fmt),
-        _item(L["scripture"], F.col("s.sermon.scripture"), fmt),
-        _item(L["preacher"], F.col("s.preacher.name"), fmt), _item(L["reading"], F.col("s.reading.name"), fmt),
-        _item(L["songs"], F.array_join(F.col("s.songs"), ", "), fmt)])
-    worship = section(L["worship"], F.col("v").isNotNull(), [
-        _item(L["worship_lead"], F.col("v.worship.lead.name"), fmt),
-        _item(L["worship_team"], _names(F.col("v.worship.team")), fmt),
-        _item(L["pianist"], F.col("v.worship.pianist.name"), fmt)])
-    technical = section(L["technical"], F.col("v").isNotNull(), [
-        _item(L[r], F.col(f"v.technical.{r}.name"), fmt)
+    sermon = section(named("sermon"), F.col("s").isNotNull(), [
+        _item(named("sermon_title"), F.col("s.sermon.title"), fmt), _item(named("series"), F.col("s.sermon.series"), fmt),
+        _item(named("scripture"), F.col("s.sermon.scripture"), fmt),
+        _item(named("preacher"), F.col("s.preacher.name"), fmt), _item(named("reading"), F.col("s.reading.name"), fmt),
+        _item(named("songs"), F.array_join(F.col("s.songs"), ", "), fmt)])
+    worship = section(named("worship"), F.col("v").isNotNull(), [
+        _item(named("worship_lead"), F.col("v.worship.lead.name"), fmt),
+        _item(named("worship_team"), _names(F.col("v.worship.team")), fmt),
+        _item(named("pianist"), F.col("v.worship.pianist.name"), fmt)])
+    technical = section(named("technical"), F.col("v").isNotNull(), [
+        _item(named(r), F.col(f"v.technical.{r}.name"), fmt)
         for r in ("audio", "video", "propresenter_play", "propresenter_update", "video_editor")])
-    education = section(L["education"], F.col("v").isNotNull(), [
-        _item(L["friday_child_ministry"], F.col("v.education.friday_child_ministry.name"), fmt),
-        _item(L["sunday_child_assistant"], _names(F.col("v.education.sunday_child_assistants")), fmt)])
-    outreach = section(L.get("outreach", "outreach"), F.col("v").isNotNull(), [
-        _item(L["newcomer_reception"], F.concat_ws(", ", F.col("v.outreach.newcomer_reception_1.name"),
+    education = section(named("education"), F.col("v").isNotNull(), [
+        _item(named("friday_child_ministry"), F.col("v.education.friday_child_ministry.name"), fmt),
+        _item(named("sunday_child_assistant"), _names(F.col("v.education.sunday_child_assistants")), fmt)])
+    outreach = section(named("outreach"), F.col("v").isNotNull(), [
+        _item(named("newcomer_reception"), F.concat_ws(", ", F.col("v.outreach.newcomer_reception_1.name"),
                                                    F.col("v.outreach.newcomer_reception_2.name")), fmt)])
     title = _heading(F.date_format("service_date", "yyyy-MM-dd"), fmt, 2)
     text = F.concat_ws("\n", title, sermon, worship, technical, education, outreach)

@@ -111,6 +111,12 @@ def role_labels(header_map: DataFrame) -> DataFrame:
     return headers.groupBy("role").agg(F.regexp_replace(first, r"[0-9]+$", "").alias("label"))
 
 
+def field_labels(header_map: DataFrame) -> DataFrame:
+    """``name`` and ``label`` of every role, and of every field that isn't a role slot: its last configured header."""
+    content = header_map.where("slot_order is null").groupBy(F.col("field").alias("name")).agg(F.max("source_header").alias("label"))
+    return role_labels(header_map).where("role is not null").withColumnRenamed("role", "name").unionByName(content)
+
+
 def split_names(slots: DataFrame) -> DataFrame:
     """``slots`` with a row for each name in a cell that holds several, and its ``place`` there."""
     separators = "[" + "".join(config.NAME_SEPARATORS) + "]"

@@ -21,7 +21,7 @@ from rotaflow.operators.roster import CLEAN_COLUMNS
 from rotaflow.plans.context import RosterContext
 from rotaflow.sinks import writers
 from rotaflow.sources import flat, legacy, mining
-from rotaflow.sources.sheets import numbered_exports
+from rotaflow.sources.sheets import current_exports, numbered_exports, recognised_header_rows
 from rotaflow.sources.sheets import sheet_cells as _sheet_cells
 
 AS_OF = config.DEFAULT_AS_OF
@@ -137,6 +137,21 @@ def run_status(spark, base_dir):
     return quality.run_status(_ctx(spark, base_dir).t.run_log)
 
 
+def validation_history(spark, base_dir, last_n=10):
+    """Validation results of each sheet's latest refresh runs, newest first."""
+    return quality.validation_history(_ctx(spark, base_dir).t.run_log, last_n)
+
+
+def sheet_intake(spark, base_dir, out_dir=None):
+    """Take in sheets that nobody registered: write their clean rosters, and report what was recognised in each export."""
+    t = _ctx(spark, base_dir).t
+    recognised = recognised_header_rows(t.sheet_rows, t.header_map)
+    rows = roster.decoded_rows(t.sheet_rows, recognised, t.header_map)
+    current = rows.join(current_exports(t.sheet_rows).select("snapshot_id"), "snapshot_id", "left_semi")
+    _written(spark, roster.clean_roster(current), "intake", out_dir)
+    return quality.recognised_exports(t.sheet_rows, recognised, t.header_map, rows)
+
+
 def role_whitelist_check(spark, base_dir, whitelist=config.CORE_ROLES):
     """Assignments whose role is outside the whitelist (default: the core roles)."""
     return quality.role_whitelist_check(_ctx(spark, base_dir).assignments, list(whitelist))
@@ -227,7 +242,7 @@ def alias_cleanup(spark, base_dir, out_dir=None):
 def alias_seed(spark, base_dir):
     """A starter alias table mined from raw sheet cells, ranked by frequency."""
     t = _ctx(spark, base_dir).t
-    return mining.seed_aliases(mining.mine_names(t.sheet_rows, t.sheet_registry))
+    return mining.seed_aliases(mining.written_names(t.sheet_rows, t.sheet_registry))
 
 
 def distinct_persons(spark, base_dir):
@@ -519,9 +534,10 @@ def week_overview(spark, base_dir, as_of=AS_OF, which="next"):
 
 
 def weekly_previews(spark, base_dir, as_of=AS_OF, weeks=2, fmt="markdown"):
-    """Rendered weekly previews for the coming Sundays."""
+    """Rendered weekly previews for the coming Sundays, under the configured column names."""
     c = _ctx(spark, base_dir)
-    return reports.weekly_previews(c.sermons, c.volunteers, c.sheets, reports.preview_dates(as_of, weeks), fmt)
+    labels = {r.name: r.label for r in roster.field_labels(c.t.header_map).collect()}  # fixed configuration
+    return reports.weekly_previews(c.sermons, c.volunteers, c.sheets, reports.preview_dates(as_of, weeks), labels, fmt)
 
 
 def month_planning_report(spark, base_dir, year_month=YEAR_MONTH):
@@ -615,5 +631,10 @@ def double_bookings(spark, base_dir):
     return history.double_bookings(_ctx(spark, base_dir).assignments)
 
 
+def volunteer_retention(spark, base_dir):
+    """New, kept, returning and dormant people of each roster by quarter."""
+    return history.volunteer_retention(_ctx(spark, base_dir).assignments)
+
+
 def scripture_books(spark, base_dir, year=None):
     return history.scripture_books(_ctx(spark, base_dir).sermons, year)

@@ -1,61 +1,55 @@
-"""Mining candidate people names from raw sheet cells to seed an alias table.
+"""A starter alias table for rosters that have none, mined from their cells.
 
-Columns are chosen by header keywords; cell texts have dates removed and
-are split into names, which are filtered and counted. Everything runs as
-expressions and one aggregate over the long-form cells.
+Nobody has to say which columns hold people: people serve in several roles, so
+their names turn up in several columns of a sheet, while titles, songs and
+scriptures keep to one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotaflow import config
+from rotaflow.functions.text import clean_text, display_name, match_key
 from rotaflow.sources.sheets import current_exports, sheet_cells
 
+SHARED = 0.5               # of a people column's cells have a name that other columns have too
+LONGEST = 40               # characters of a name
 
-def _any_contains(col: Column, terms) -> Column:
-    out = F.lit(False)
-    for t in terms:
-        out = out | col.contains(t)
-    return out
 
+def written_names(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Texts that may be names in the current exports, with their number by sheet and column.
 
-def _strip_dates(c: Column) -> Column:
-    for pattern in config.NAME_DATE_PATTERNS:
-        c = F.regexp_replace(c, "(?U)" + pattern, " ")
-    return F.regexp_replace(F.regexp_replace(c, r"(?U)\s+", " "), r"(?U)^\s+|\s+$", "")
-
-
-def mine_names(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Occurrences of candidate names in the people columns of current exports."""
+    Cells are split where they hold several names. Dates beside a name, bracketed
+    parts and numbers after it go; what is left needs letters and no digits.
+    Placeholders are nobody.
+    """
     current = current_exports(sheet_rows).select("snapshot_id")
     cells = sheet_cells(sheet_rows.join(current, "snapshot_id", "left_semi"), registry)
-    people_cols = ~_any_contains(F.col("header"), config.PEOPLE_COLUMN_EXCLUDE) & \
-        _any_contains(F.col("header"), config.PEOPLE_COLUMN_INCLUDE)
-    text = F.regexp_replace(F.regexp_replace(F.col("value"), "\n", " "), "\r", "")
-    sep = "[" + "".join(config.NAME_SEPARATORS) + "]"
-    parts = (cells.filter(people_cols & (F.col("value") != "") & (F.col("value") != "0"))
-             .select(F.explode(F.split(_strip_dates(text), sep)).alias("name"))
-             .select(F.regexp_replace("name", r"(?U)^\s+|\s+$", "").alias("name")))
-    not_name = F.lit(False)
-    for p in config.NOT_A_NAME_PATTERNS:
-        not_name = not_name | F.col("name").rlike("^(?:" + p.lstrip("^") + ")")
-    keep = (F.length("name") > 1) & (F.length("name") < 20) & ~F.col("name").rlike(r"(?U)^\d+$") & ~not_name
-    return parts.filter(keep).groupBy("name").agg(F.count(F.lit(1)).alias("occurrences"))
-
-
-def seed_id(name: Column) -> Column:
-    """Seed person id: ASCII names lower-cased with '_' for spaces; others keep
-    word characters and get a 4-digit suffix from the name's MD5."""
-    ascii_only = ~name.rlike(r"[^\x00-\x7F]")
-    suffix = F.lpad((F.conv(F.substring(F.md5(name), 1, 8), 16, 10).cast("bigint") % 10000).cast("string"), 4, "0")
-    return F.when(ascii_only, F.lower(F.regexp_replace(name, " ", "_"))) \
-        .otherwise(F.concat(F.regexp_replace(name, r"(?U)[^\w]", ""), F.lit("_"), suffix))
+    parts = cells.select("sheet_id", "header", F.explode(F.split(clean_text("value"), f"[{''.join(config.NAME_SEPARATORS)}]")).alias("part"))
+    undated = F.col("part")
+    for pattern in config.NAME_DATE_PATTERNS:
+        undated = F.regexp_replace(undated, "(?U)" + pattern, " ")
+    nobody = [text.lower() for text in (*config.PLACEHOLDERS, *config.UNDECIDED)]
+    names = parts.select("sheet_id", "header", display_name(undated).alias("name"))
+    return (names.where(F.col("name").rlike(r"^[^0-9]*\p{L}[^0-9]*$") & F.length("name").between(2, LONGEST) & ~F.lower("name").isin(nobody))
+            .groupBy("sheet_id", "header", "name").agg(F.count(F.lit(1)).alias("n")))
 
 
 def seed_aliases(names: DataFrame) -> DataFrame:
-    """A starter alias table: one row per mined name, most frequent first."""
-    return (names.select(F.col("name").alias("alias"), seed_id(F.col("name")).alias("person_id"),
-                         F.col("name").alias("display_name"), "occurrences")
+    """A starter alias table: one row for each person found, most frequent first.
+
+    Spellings with the same match key are one person, under the most frequent one.
+    The id is that which rosters give to names without an alias, so no two people share it.
+    """
+    keyed = names.withColumn("match_key", match_key("name"))
+    columns = keyed.groupBy("sheet_id", "match_key").agg(F.count_distinct("header").alias("columns"))
+    spread = keyed.join(columns, ["sheet_id", "match_key"])
+    people_columns = (spread.groupBy("sheet_id", "header")
+                      .agg((F.sum(F.when(F.col("columns") > 1, F.col("n")).otherwise(0)) / F.sum("n")).alias("shared"))
+                      .where(F.col("shared") >= SHARED))
+    people = keyed.join(people_columns, ["sheet_id", "header"], "left_semi").groupBy("match_key", "name").agg(F.sum("n").alias("n"))
+    best = (people.groupBy("match_key").agg(F.min_by("name", F.struct(-F.col("n"), F.col("name"))).alias("alias"), F.sum("n").alias("occurrences")))
+    return (best.select("alias", F.concat(F.lit("person_"), "match_key").alias("person_id"), F.col("alias").alias("display_name"), "occurrences")
             .orderBy(F.desc("occurrences"), "alias"))

@@ -48,10 +48,14 @@ def current_exports(sheet_rows: DataFrame) -> DataFrame:
 
 
 def _header_rows(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per export: header_rows and the raw top (department) and name rows."""
+    """Per export: header_rows and the raw top (department) and name rows.
+
+    ``registry`` states the header rows of each sheet, or of each export if it has snapshot ids.
+    """
     hr = F.coalesce(F.col("header_rows"), F.lit(2))
+    known = "snapshot_id" if "snapshot_id" in registry.columns else "sheet_id"
     heads = (sheet_rows.filter(F.col("row_no") <= 2)
-             .join(registry.select("sheet_id", "header_rows"), "sheet_id", "left")
+             .join(registry.select(known, "header_rows"), known, "left")
              .withColumn("header_rows", hr)
              .filter(F.col("row_no") <= F.col("header_rows"))
              .groupBy("snapshot_id", "sheet_id", "header_rows")
@@ -65,6 +69,20 @@ def _header_rows(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
         F.when(two, F.col("r2")).otherwise(F.col("r1")).alias("name_row"))
 
 
+def recognised_header_rows(sheet_rows: DataFrame, header_map: DataFrame) -> DataFrame:
+    """The header rows of each export by its own content, for sheets that nobody registered.
+
+    There are two if more cells of row 2 than of row 1 are configured column
+    names, trimmed but with their case; else one. A missing row has none.
+    """
+    names = F.broadcast(header_map.select("source_header").distinct())  # fixed configuration
+    cells = sheet_rows.where("row_no <= 2").select("snapshot_id", "row_no", F.posexplode("cells").alias("pos", "cell"))
+    known = lambda n: F.count_distinct(F.when(F.col("row_no") == n, F.col("pos")))
+    found = cells.join(names, utrim("cell") == names["source_header"]).groupBy("snapshot_id").agg((known(2) > known(1)).alias("two"))
+    return (sheet_rows.select("snapshot_id").distinct().join(found, "snapshot_id", "left")
+            .select("snapshot_id", F.when(F.col("two"), 2).otherwise(1).alias("header_rows")))
+
+
 def header_layouts(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Per export: width, trimmed headers and departments, one entry per column.
 

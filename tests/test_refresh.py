@@ -64,7 +64,8 @@ def test_unchanged_exports_show_the_rows_kept(spark, small_dir, scratch_dir):
     header_map = read_table(spark, small_dir, "header_map")
     landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
     again = (5, 3, LATER + dt.timedelta(days=1), LATER + dt.timedelta(days=1), NEW[4])
-    for export in (NEW, again, OLD):
+    late = (1, 3, T0, LATER + dt.timedelta(days=2), OLD[4])
+    for export in (NEW, again, late):
         sheet_rows(spark, [export]).coalesce(1).write.mode("append").parquet(landing)
         refresh.run_refresh_stream(spark, landing, registry(spark, [(3, 1)]), header_map, aliases(spark, []), out,
                                    os.path.join(scratch_dir, "seen"), T0)
