@@ -86,8 +86,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor). Only the
     statistics of the sample reach the driver. A class with fewer than two
-    documents is given the distribution of all; with no labelled document at
-    all there is nothing to learn, and a ValueError says so.
+    documents is given the distribution of all. With fewer than two labelled
+    documents there is nothing to learn, and every text scores 0.5.
     """
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -96,7 +96,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
     seen = (labelled_sample(docs, labels, "quality", MAX_TRAIN_DOCS, learn_from).select("quality", "text")
             .mapInPandas(measured, "quality int, found array<double>").toPandas())
     if len(seen) < 2:
-        raise ValueError("no labelled documents to learn from")
+        model = QuadraticDiscriminant(np.array([statistics(""), statistics("a")], float), np.array([0.0, 1.0]))
+        model.curve = np.zeros(2)
+        return model
     model = QuadraticDiscriminant(np.array(seen["found"].tolist(), float), seen["quality"].to_numpy(float))
     model.curve[0] += log_odds_shift(labels, "quality", MAX_TRAIN_DOCS, learn_from)
     return model

@@ -3,13 +3,16 @@
 One model learns how words are spelled in toxic documents and one how they are
 spelled in ordinary ones. Both back off to the same continuation counts, so
 an expression that neither class has shown says nothing, while unseen
-inflections of a known insult still stand out. A document's evidence is the
-amount by which its words are likelier under the toxic model, beyond a margin
-that chance differences don't reach, divided by its number of words.
+inflections of a known insult still stand out. A document's evidence is how
+much likelier it is under the toxic model for each of its words: over the whole
+text, over its most suspicious words alone, and beyond a margin that chance
+differences don't reach. A fitted curve weighs the three, so a few weak signs
+add up, and a single insult in a long text still counts.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -25,9 +28,9 @@ from rotaflow.llm.labels import labelled_sample, log_odds_shift
 
 ORDER = 5                  # letters of a word seen at once
 DISCOUNT = 0.75
-MARGIN = 6.0               # natural log of the likelihood ratio that a word must exceed to count
+MARGIN = 6.0               # natural log of a word's likelihood ratio that chance hardly reaches
+STRONGEST = 3              # words that count as a text's most suspicious ones
 MAX_TRAIN_DOCS = 4_000     # labelled documents of each class that the models learn from, at most
-MAX_TRAIN_CHARS = 200_000  # longer documents aren't learned from; they are scored whole like all
 START, END = "\x02", "\x03"
 _WORD = re.compile(r"[^\W\d_]+")
 REMEMBERED = 200_000       # words, and grams, whose values a task keeps at hand
@@ -38,7 +41,7 @@ class SpellingModels:
     """Letter n-gram counts of both classes, and a logistic curve from evidence to score."""
 
     counts: list[dict[str, int]]
-    slope: float = 1.0
+    slopes: tuple[float, ...] = (1.0, 1.0, 1.0)
     offset: float = 0.0
 
     def __post_init__(self) -> None:
@@ -92,10 +95,15 @@ class SpellingModels:
             self._words[word] = value
         return value
 
-    def evidence(self, text: str | None) -> float:
-        """Excess of toxic over ordinary likelihood for each word of a whole text; 0 without words."""
-        words = _WORD.findall((text or "").lower())
-        return sum(v - MARGIN for v in map(self.advantage, words) if v > MARGIN) / max(len(words), 1)
+    def evidence(self, text: str | None) -> tuple[float, float, float]:
+        """Excess of toxic over ordinary log-likelihood for each word of a whole text, of its strongest words, and beyond the margin.
+
+        All are 0 without words, and where the ordinary model fits better.
+        """
+        found = list(map(self.advantage, _WORD.findall((text or "").lower())))
+        n = max(len(found), 1)
+        beyond = sum(v - MARGIN for v in found if v > MARGIN) / n
+        return max(sum(found) / n, 0.0), max(sum(heapq.nlargest(STRONGEST, found)) / STRONGEST, 0.0), math.log1p(100 * beyond)
 
     def forget(self) -> None:
         """Drop the values kept at hand, as the process lives on for other tasks."""
@@ -103,16 +111,16 @@ class SpellingModels:
         self._grams.clear()
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.offset + self.slope * np.log1p(np.asarray(evidence, float) * 100))))
+        return 1 / (1 + np.exp(-(self.offset + np.asarray(evidence, float).reshape(-1, 3) @ np.array(self.slopes))))
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the curve by ridge-regularised logistic regression (Newton steps)."""
-        x = np.column_stack([np.ones(len(evidence)), np.log1p(evidence * 100)])
-        w, ridge = np.zeros(2), np.diag([1e-3, 0.05])
+        x = np.column_stack([np.ones(len(evidence)), evidence])
+        w, ridge = np.zeros(4), np.diag([1e-3, 0.05, 0.05, 0.05])
         for _ in range(50):
             p = 1 / (1 + np.exp(-x @ w))
             w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (toxic - p) - ridge @ w)
-        self.offset, self.slope = map(float, w)
+        self.offset, self.slopes = float(w[0]), tuple(map(float, w[1:]))
 
 
 def _gram_counts(texts: DataFrame) -> list[dict[str, int]]:
@@ -132,11 +140,11 @@ def fit_models(docs: DataFrame, labels: DataFrame, learn_from: Column | None = N
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; others are ignored);
     ``learn_from`` is a condition on ``doc_id`` that the rows must meet. Of more
     labelled rows, those with the smallest hash of their id are taken. What
-    reaches the driver is the counts of these texts' n-grams, bounded by the two
-    limits. A quarter of the documents sets the curve only. With no documents
-    of one class there is nothing to compare, and the scores only reflect the other's share.
+    reaches the driver is the counts of these texts' letter n-grams. A quarter of
+    the documents sets the curve only. Without toxic documents to learn from
+    nothing is known to be toxic, and every text scores 0.
     """
-    texts = (labelled_sample(docs.where(F.length("text") <= MAX_TRAIN_CHARS), labels, "toxic", MAX_TRAIN_DOCS, learn_from)
+    texts = (labelled_sample(docs, labels, "toxic", MAX_TRAIN_DOCS, learn_from)
              .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4))).persist())
     models = SpellingModels(_gram_counts(texts.where("fold > 0")))
 
@@ -144,9 +152,12 @@ def fit_models(docs: DataFrame, labels: DataFrame, learn_from: Column | None = N
         for b in batches:
             yield pd.DataFrame({"toxic": b["toxic"], "evidence": [models.evidence(t) for t in b["text"]]})
 
-    seen = texts.where("fold = 0").select("toxic", "text").mapInPandas(measured, "toxic int, evidence double").toPandas()
+    seen = texts.where("fold = 0").select("toxic", "text").mapInPandas(measured, "toxic int, evidence array<double>").toPandas()
     texts.unpersist()
-    models.calibrate(seen["evidence"].to_numpy(float), seen["toxic"].to_numpy(float))
+    if not models.counts[0]:
+        models.offset, models.slopes = -math.inf, (0.0, 0.0, 0.0)
+        return models
+    models.calibrate(np.array(seen["evidence"].tolist(), float).reshape(-1, 3), seen["toxic"].to_numpy(float))
     models.offset += log_odds_shift(labels, "toxic", MAX_TRAIN_DOCS, learn_from)
     return models
 

@@ -212,6 +212,9 @@ def test_classifiers_on_held_out_rows(spark, nothing):
         assert sum(r.right for r in held) >= 0.97 * len(held)
         assert scored.where("score is null").count() == 0
     assert with_toxicity(nothing, fit_models(table, table)).count() == 0
+    for unlabelled in (table.limit(0), table.withColumn("toxic", F.lit(0)).withColumn("quality", F.lit(None).cast("int"))):
+        assert {r.score for r in with_toxicity(table, fit_models(table, unlabelled)).collect()} == {0.0}, "nothing is known to be toxic"
+        assert {r.score for r in with_quality(table, fit_quality(table, unlabelled)).collect()} == {0.5}
 
 
 def test_scores_keep_the_shares_of_all_labels(spark, monkeypatch):
