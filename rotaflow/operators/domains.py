@@ -130,6 +130,20 @@ def dataset_people(records: DataFrame, domain: str) -> DataFrame:
     return records.select("sheet_id", "source_row", date.alias("service_date"), F.concat(*people).alias("people"))
 
 
+def changed_years(before: DataFrame, after: DataFrame, domain: str) -> DataFrame:
+    """Years of a dataset in which somebody got another id or name, by sheet (NULL: undated records).
+
+    Both sides hold the same records. ``changed`` counts those that name people
+    differently, ``gone_ids`` lists ids that no record of the year has any more.
+    """
+    old = dataset_people(before, domain).select(*ROW_KEY, F.col("people").alias("old"))
+    ids = lambda people: F.flatten(F.collect_set(F.transform(people, lambda p: p["id"])))
+    return (dataset_people(after, domain).join(old, ROW_KEY).groupBy("sheet_id", F.year("service_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("record_count"), F.count_if(F.col("people") != F.col("old")).alias("changed"),
+                 F.array_sort(F.array_except(ids("old"), ids("people"))).alias("gone_ids"))
+            .where("changed > 0").select(F.lit(domain).alias("domain"), "*"))
+
+
 def domain_metadata(clean: DataFrame, sheets: DataFrame) -> DataFrame:
     """For each of ``sheets`` and each dataset: record count and first and last service date.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rotaflow import config
 from rotaflow.operators.scheduling import next_sunday, sunday_on_or_before
-from rotaflow.operators.stats import in_month, role_counts
+from rotaflow.operators.stats import role_counts
 
 
 def service_rows(assignments: DataFrame) -> DataFrame:
@@ -338,10 +338,6 @@ def scripture_books(sermons: DataFrame, year=None) -> DataFrame:
     return s.groupBy("sheet_id", book.alias("book")).agg(F.count(F.lit(1)).alias("sermons"))
 
 
-def month_rows(df: DataFrame, year_month: str) -> DataFrame:
-    return df.filter(in_month("service_date", year_month))
-
-
 def volunteer_retention(assignments: DataFrame) -> DataFrame:
     """How each roster wins, keeps and loses people from quarter to quarter.
 

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotaflow import config
-from rotaflow.sources.sheets import data_rows, distinct_rows, exports, header_layouts
+from rotaflow.sources.sheets import data_rows, exports, header_layouts
 
 ISSUE_COLUMNS = ("sheet_id", "row_number", "severity", "field", "rule", "value", "message")
 

@@ -82,12 +82,6 @@ def conflict_report(assignments: DataFrame, person_sheet: DataFrame, year_month:
     return out
 
 
-def conflict_counts(report: DataFrame) -> DataFrame:
-    """Conflict counts in total, by type and by severity (grouping sets)."""
-    return (report.cube("type", "severity").agg(F.count(F.lit(1)).alias("conflicts"))
-            .filter(F.col("type").isNull() | F.col("severity").isNull()))
-
-
 def staffing_suggestions(requests: DataFrame, assignments: DataFrame, person_sheet: DataFrame,
                          top: int = 5) -> DataFrame:
     """Rank up to ``top`` candidates of the request's roster by an additive score.

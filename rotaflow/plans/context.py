@@ -20,13 +20,21 @@ from rotaflow.sources.tables import Tables
 
 
 class RosterContext:
-    """Derived roster tables over one folder of source tables; ``exports`` names the table of sheet exports."""
+    """Derived roster tables over one folder of source tables.
 
-    def __init__(self, spark: SparkSession, base_dir: str, exports: str = "sheet_rows"):
+    ``exports`` names the table of sheet exports. ``aliases`` takes the place of the folder's alias sheet.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, exports: str = "sheet_rows", aliases: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.t = Tables(spark, base_dir)
         self.sheet_rows = getattr(self.t, exports)
+        self._aliases = aliases
+
+    @property
+    def aliases(self) -> DataFrame:
+        return self.t.alias_rows if self._aliases is None else self._aliases
 
     @cached_property
     def current(self) -> DataFrame:
@@ -57,11 +65,11 @@ class RosterContext:
     def assignments(self) -> DataFrame:
         """The assignment fact table, kept like ``rows``: most jobs read it in
         several branches (per-role and per-person aggregates, joins back)."""
-        return roster.assignments(self.rows, self.t.alias_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        return roster.assignments(self.rows, self.aliases).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def persons(self) -> DataFrame:
-        return identity.distinct_persons(self.t.alias_rows)
+        return identity.distinct_persons(self.aliases)
 
     @cached_property
     def sermons(self) -> DataFrame:
@@ -73,7 +81,7 @@ class RosterContext:
 
     @cached_property
     def worship(self) -> DataFrame:
-        return domains.worship_domain(self.clean, self.assignments, self.t.alias_rows)
+        return domains.worship_domain(self.clean, self.assignments, self.aliases)
 
     def domain(self, name: str) -> DataFrame:
         return {"sermon": lambda: self.sermons, "volunteer": lambda: self.volunteers,

@@ -228,6 +228,27 @@ def alias_snapshot_write(spark, base_dir, out_dir=None, edits=tuple(ALIAS_EDITS)
     return reduce(DataFrame.unionByName, sheets).select("job", "alias_row", "alias", "person_id", "display_name")
 
 
+def alias_edit_republish(spark, base_dir, job="alias_add", out_dir=None, names=("sermon", "volunteer", "worship")):
+    """After an edit of the alias sheet, publish anew only the years in which somebody changed, and return these.
+
+    All rosters are published under the alias sheet as it was first, unless ``out_dir`` holds them already.
+    """
+    root = out_dir or writers.new_run_dir(spark, "publish")
+    if any(writers.find_dataset(spark, (root,), name) is None for name in names):
+        domain_publish_by_year(spark, base_dir, root, names)
+    edited = writers.new_run_dir(spark, "aliases")
+    ALIAS_EDITS[job](spark, base_dir, edited)
+    c, changes = RosterContext(spark, base_dir, aliases=spark.read.parquet(edited)), []
+    for name in names:
+        now = c.domain(name)
+        found = _written(spark, domains.changed_years(writers.read_records(spark, root, name), now, name), "changed-years", None)
+        slices = found.select("sheet_id", F.col("year").alias("_year"))
+        same = (now["sheet_id"] == slices["sheet_id"]) & writers.record_year(now).eqNullSafe(slices["_year"])
+        writers.publish_by_year(spark, {name: now.join(slices, same, "left_semi")}, root, c.current, whole=False)
+        changes.append(found)
+    return reduce(DataFrame.unionByName, changes)
+
+
 def alias_conflicts(spark, base_dir):
     """Written names that the alias sheet gives to several people, and how many assignments hang on each."""
     c = _ctx(spark, base_dir)
@@ -388,6 +409,13 @@ def legacy_domain_read(spark, base_dir, out_dir=None):
     return legacy.person_references(docs)
 
 
+def legacy_cutover_check(spark, base_dir, out_dir=None):
+    """Everyone whom the old system's documents name for a service and today's rosters don't; unreadable documents are counted in a table."""
+    c = _ctx(spark, base_dir)
+    references = legacy_domain_read(spark, base_dir, out_dir)
+    return legacy.missing_people(references, c.clean, c.assignments, c.t.alias_rows)
+
+
 def legacy_domain_merge(spark, base_dir, out_dir=None):
     """Write the merged legacy datasets without ids, and return their counts per sheet and dataset."""
     docs = _ctx(spark, base_dir).t.legacy_docs

@@ -183,13 +183,14 @@ def published_slices(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def publish_by_year(spark: SparkSession, domains: dict[str, DataFrame], root: str,
-                    sheets: DataFrame | None = None, run: int | None = None) -> DataFrame:
+                    sheets: DataFrame | None = None, run: int | None = None, whole: bool = True) -> DataFrame:
     """Publish each dataset by sheet and year, and a copy without ids for ``latest``.
 
     Replaces the years that a sheet has in the input, and its undated records;
     its other years stay and aren't touched. ``sheets`` names the sheets
     published, also those without records, with the ``snapshot_id`` shown
-    (default: the sheets of the records). A list of all slices is written last;
+    (default: the sheets of the records). With ``whole=False`` the records are single
+    years of these sheets, and all their other records stay. A list of all slices is written last;
     ``read_dataset`` reads what it names. Returns the record count per dataset,
     sheet and year.
     """
@@ -204,7 +205,7 @@ def publish_by_year(spark: SparkSession, domains: dict[str, DataFrame], root: st
         shown = (sheets if sheets is not None and "snapshot_id" in sheets.columns else replaced.withColumn("snapshot_id", F.lit(None)))
         new = (written.groupBy("sheet_id", "year").agg(F.count(F.lit(1)).alias("record_count"))
                .join(shown.select("sheet_id", F.col("snapshot_id").cast("bigint")), "sheet_id", "left"))
-        kept = (_slices(spark, path, run).join(new, ["sheet_id", "year"], "left_anti").join(replaced, "sheet_id", "left")
+        kept = (_slices(spark, path, run).join(new, ["sheet_id", "year"], "left_anti").join(replaced.where(F.lit(whole)), "sheet_id", "left")
                 .where(F.col("replaced").isNull() | (F.col("year") != UNDATED))
                 .withColumn("outdated", F.col("outdated") | F.col("replaced").isNotNull()).drop("replaced"))
         runs.write_run(new.withColumns({"run": F.lit(run).cast("bigint"), "outdated": F.lit(False)}).unionByName(kept), f"{path}/slices", run)
@@ -217,17 +218,25 @@ def find_dataset(spark: SparkSession, roots: Sequence[str], name: str) -> str |
     return next((root for root in roots if runs.exists(spark, f"{root}/{name}/slices")), None)
 
 
-def read_dataset(spark: SparkSession, root: str, name: str, version: str = "latest") -> DataFrame:
-    """A published dataset: the records of one year with ids, or the latest copy of all years without ids."""
-    path, slices = f"{root}/{name}", _slices(spark, f"{root}/{name}").select("sheet_id", "year", "run")
-    if version != "latest":
-        slices = slices.where(F.col("year") == int(version))
+def _read_slices(spark: SparkSession, copy: str, slices: DataFrame) -> DataFrame:
+    """The rows of some slices in one of the copies of a dataset; only the folders that hold them are opened."""
     live = [row.run for row in slices.select("run").distinct().collect()]  # numbers of runs only
-    copy = f"{path}/latest" if version == "latest" else f"{path}/yearly"
     rows = runs.rows_of(spark, copy, live or [runs.newest_run(spark, copy)])
+    return rows.join(slices.select("sheet_id", "year", "run"), ["sheet_id", "year", "run"], "left_semi")
+
+
+def read_records(spark: SparkSession, root: str, name: str, year: int | None = None) -> DataFrame:
+    """The records of a published dataset with ids, of all years or one."""
+    slices = _slices(spark, f"{root}/{name}")
+    rows = _read_slices(spark, f"{root}/{name}/yearly", slices if year is None else slices.where(F.col("year") == year))
+    return (rows if year is None else rows.where(F.col("year") == year)).drop("year", "run")
+
+
+def read_dataset(spark: SparkSession, root: str, name: str, version: str = "latest") -> DataFrame:
+    """A published dataset: the records of one year with ids, or the latest copy of all years without ids."""
     if version != "latest":
-        rows = rows.where(F.col("year") == int(version))
-    return rows.join(slices, ["sheet_id", "year", "run"], "left_semi").drop("year", "run")
+        return read_records(spark, root, name, int(version))
+    return _read_slices(spark, f"{root}/{name}/latest", _slices(spark, f"{root}/{name}")).drop("year", "run")
 
 
 def envelope_documents(records: DataFrame, domain: str, run_ts) -> DataFrame:

@@ -58,28 +58,3 @@ def typed_clean(text: DataFrame) -> DataFrame:
                        F.when(F.col("service_date") != "", F.try_to_date("service_date", "yyyy-MM-dd")).alias("service_date"),
                        num("service_week", "int").alias("service_week"), "service_slot", "series", "sermon_title",
                        "scripture", "catechism", parse_list(F.col("songs")).alias("songs"))
-
-
-ALIAS_COLUMNS = ("alias", "person_id", "display_name")
-
-
-def read_alias_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """An alias sheet exported as CSV (with header) or as a JSON array of objects.
-
-    Column names are matched in any case and all three of alias, person_id
-    and display_name are required. ``alias_row`` numbers rows in file order:
-    ids grow with partition and position, which keeps sheet order for the
-    usual single-file export without gathering rows in one task.
-    """
-    if fmt == "csv":
-        df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    elif fmt == "json":
-        df = spark.read.option("multiLine", True).json(path)
-    else:
-        raise ValueError(f"unknown format: {fmt}")
-    names = {c.lower().strip(): c for c in df.columns}
-    missing = [c for c in ALIAS_COLUMNS if c not in names]
-    if missing:
-        raise ValueError(f"alias table lacks columns: {', '.join(missing)}")
-    return df.select(F.monotonically_increasing_id().alias("alias_row"),
-                     *[F.col(f"`{names[c]}`").cast("string").alias(c) for c in ALIAS_COLUMNS])

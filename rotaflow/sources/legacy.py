@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotaflow.functions.text import blank_trim
+from rotaflow.functions.text import blank_trim, clean_text, match_key
+from rotaflow.operators.roster import resolve_written
 
 VOLUNTEER_GROUPS = ("worship", "technical", "education", "outreach", "meal", "prayer")
 
@@ -75,6 +76,28 @@ def unreadable_documents(docs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("unreadable")))
 
 
+def missing_people(references: DataFrame, clean: DataFrame, assignments: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Named people of old documents whom the rosters no longer name on that date, in any role of the dataset.
+
+    Somebody is still there under the id that the document states, the id that
+    their name has in a roster today, or the name itself. One row for each sheet,
+    dataset, date and name; ``reason`` tells whether the roster has that service at all.
+    """
+    service = ["sheet_id", "domain", "service_date"]
+    named = (references.where("service_date is not null").select(*service, F.col("person_id").alias("stated_id"), clean_text("person_name").alias("written"))
+             .where("written <> ''"))
+    old = resolve_written(named, aliases)
+    marks = lambda ids, keys: F.explode(F.array_compact(F.array(*[F.concat(F.lit("id "), i) for i in ids], F.concat(F.lit("name "), keys)))).alias("mark")
+    domain = F.when(F.col("slot").isin("preacher", "reading"), "sermon").when(F.col("in_all"), "volunteer")
+    today = (assignments.where("service_date is not null")
+             .select("sheet_id", domain.alias("domain"), "service_date", marks(["person_id"], match_key("person_name"))).distinct().withColumn("there", F.lit(True)))
+    found = (old.select(*service, "match_key", "written", marks(["stated_id", "person_id"], "match_key")).join(today, [*service, "mark"], "left")
+             .groupBy(*service, "match_key").agg(F.min("written").alias("name"), F.max("there").alias("there")).where("there is null"))
+    services = clean.where("service_date is not null").select("sheet_id", "service_date").distinct().withColumn("listed", F.lit(True))
+    return (found.join(services, ["sheet_id", "service_date"], "left")
+            .select(*service, "match_key", "name", F.when(F.col("listed"), "not_named").otherwise("no_service").alias("reason")))
+
+
 def merge_documents(docs: DataFrame) -> DataFrame:
     """Per sheet and dataset: readable and skipped files, records merged (no
     de-duplication, stated counts ignored), date range and years read."""
