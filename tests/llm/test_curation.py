@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
