@@ -88,9 +88,9 @@ def missing_people(references: DataFrame, clean: DataFrame, assignments: DataFra
              .where("written <> ''"))
     old = resolve_written(named, aliases)
     marks = lambda ids, keys: F.explode(F.array_compact(F.array(*[F.concat(F.lit("id "), i) for i in ids], F.concat(F.lit("name "), keys)))).alias("mark")
-    domain = F.when(F.col("slot").isin("preacher", "reading"), "sermon").when(F.col("in_all"), "volunteer")
-    today = (assignments.where("service_date is not null")
-             .select("sheet_id", domain.alias("domain"), "service_date", marks(["person_id"], match_key("person_name"))).distinct().withColumn("there", F.lit(True)))
+    domains = F.array_compact(F.array(F.when(F.col("slot").isin("preacher", "reading"), "sermon"), F.when(F.col("in_all"), "volunteer")))
+    today = (assignments.where("service_date is not null").withColumn("domain", F.explode(domains))
+             .select(*service, marks(["person_id"], match_key("person_name"))).distinct().withColumn("there", F.lit(True)))
     found = (old.select(*service, "match_key", "written", marks(["stated_id", "person_id"], "match_key")).join(today, [*service, "mark"], "left")
              .groupBy(*service, "match_key").agg(F.min("written").alias("name"), F.max("there").alias("there")).where("there is null"))
     services = clean.where("service_date is not null").select("sheet_id", "service_date").distinct().withColumn("listed", F.lit(True))
