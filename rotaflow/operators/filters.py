@@ -80,11 +80,20 @@ def sermons_by_preacher(sermons: DataFrame, name: str, mode: str = "contains", y
 
 def roster_page(clean: DataFrame, offset: int = 0, limit: int = 100) -> DataFrame:
     """Rows offset+1 .. offset+limit in (sheet_id, source_row) order, each
-    carrying the total row count before paging."""
+    carrying the total row count before paging.
+
+    Sheets are counted first, so only the rows of those that reach into the page
+    are put in order, however far down it lies.
+    """
     total = clean.agg(F.count(F.lit(1))).scalar()
-    page = clean.select("sheet_id", "source_row", "service_date").orderBy("sheet_id", "source_row")
-    page = page.offset(offset).limit(limit) if offset else page.limit(limit)
-    return page.select("sheet_id", "source_row", "service_date", total.alias("total"))
+    upto = F.sum("n").over(Window.orderBy("sheet_id"))
+    sheets = (clean.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("n")).select("sheet_id", "n", upto.alias("upto"))
+              .select("sheet_id", (F.col("upto") - F.col("n")).alias("before"), "upto")
+              .where((F.col("upto") > offset) & (F.col("before") < offset + limit)))
+    within = F.row_number().over(Window.partitionBy("sheet_id").orderBy("source_row"))
+    rows = clean.select("sheet_id", "source_row", "service_date").join(sheets, "sheet_id").withColumn("position", F.col("before") + within)
+    return (rows.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
+            .select("sheet_id", "source_row", "service_date", total.alias("total")).orderBy("sheet_id", "source_row"))
 
 
 def person_history(assignments: DataFrame, text: str, year=None) -> DataFrame:

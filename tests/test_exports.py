@@ -9,7 +9,7 @@ import pytest
 
 from builders import T0, aliases, registry, sheet_rows
 from rotaflow import config
-from rotaflow.operators import domains, roster
+from rotaflow.operators import domains, filters, roster
 from rotaflow.sinks import writers
 from rotaflow.sources.tables import read_table
 
@@ -47,3 +47,11 @@ def test_envelopes_hold_each_years_records_in_sheet_order(spark, worked, scratch
     assert record["preacher"] == {"id": "p_ann", "name": "Ann Lee"} and record["sermon"]["title"] == "Hope" and record["songs"] == ["Rise", "Shine"]
     undated = found[None]["sermons"][0]
     assert "service_date" in undated and undated["service_date"] is None and undated["reading"] == {"id": "", "name": ""}
+
+
+def test_pages_follow_the_order_of_all_rows(spark):
+    rows = [(sheet, row, None) for sheet in (1, 3, 4, 9) for row in range(2, 2 + 5 * sheet)]
+    clean = spark.createDataFrame(rows, "sheet_id long, source_row int, service_date date").repartition(5)
+    for offset, limit in ((0, 7), (4, 2), (5, 15), (19, 40), (80, 10), (85, 5), (900, 5)):
+        page = filters.roster_page(clean, offset, limit).collect()
+        assert [tuple(r)[:3] for r in page] == rows[offset:offset + limit] and {r.total for r in page} <= {len(rows)}
