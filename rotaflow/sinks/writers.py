@@ -169,7 +169,7 @@ UNDATED = 0                # the year of records without a date, in storage
 
 def _slices(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
     newest = runs.newest_run(spark, f"{path}/slices", before)
-    return spark.createDataFrame([], SLICES) if newest is None else spark.read.schema(SLICES).parquet(f"{path}/slices/run={newest}")
+    return runs.no_rows(spark, SLICES) if newest is None else spark.read.schema(SLICES).parquet(f"{path}/slices/run={newest}")
 
 
 def published_slices(spark: SparkSession, root: str, name: str) -> DataFrame:
