@@ -13,6 +13,8 @@ shuffled nor joined, and the finding can redact the text in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,50 +22,81 @@ SCOPE = 400        # code points between the starts of scopes; each is twice as
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-IDENTIFIER = r"""(?i:user(?:_?name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
+IDENTIFIER = (r"""(?i:(?:user|account)(?:_?(?:name|id))?|login|client_?id|tenant_?id|access_?key_?id)"""
+              r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""")
 ENDPOINT = r"""[a-z][a-z0-9+]{1,15}://[^\x00-\x20"'<>]{4,}"""
-KEY = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+#: A random-looking run of any length from 20 characters: digits, capitals and small letters mixed, padding included.
+KEY = (r"(?<![A-Za-z0-9+/_])(?=[A-Za-z+/_]*+[0-9])(?=[a-z0-9+/_]*+[A-Z])(?=[A-Z0-9+/_]*+[a-z])"
+       r"[A-Za-z0-9+/_]{20,}+={0,2}")
 WEAK = f"{ENDPOINT}|{IDENTIFIER}|{KEY}"
 KINDS = ("assign", "access", "hex", "endpoint", "identifier", "key")   # in the order of equal starts
+SECRETS, COMPLEMENTS = ("assign", "hex", "key"), ("access", "identifier", "endpoint")
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
+_PIECE = 4_096     # code points of the pieces that a text is cut into while it is redacted
 
 
-def _spans(text: Column, pattern: str, found: Column, rank) -> Column:
-    """Spans in code points of the leftmost non-overlapping matches ``found``.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used, in lambdas too."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    The text between the matches has the lengths that add up to their starts.
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each integer joined with all before it.
+
+    The reach of each value doubles with every pass, so a long array takes a
+    pass for each binary digit of its length instead of a copy for each value.
     """
-    parts = F.arrays_zip(found.alias("hit"), F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    reaches = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(reaches, values, lambda done, reach: F.transform(
+        done, lambda v, i: F.when(i >= reach, join(v, F.get(done, i - reach))).otherwise(v)))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["gap"])
-        end = begin + F.length(part["hit"])
-        return F.struct(end.alias("at"), F.array_append(
-            done["spans"], F.struct(begin.alias("start"), rank(part["hit"]).alias("rank"), end.alias("end"))).alias("spans"))
 
-    return F.when(F.size(found) > 0, F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(F.array().cast(_SPANS))
+def _spans(text: Column, pattern: str, rank: Callable[[Column], Column]) -> Column:
+    """Spans in code points of the leftmost non-overlapping matches, in order.
+
+    The text between the matches has the lengths that add up to their starts.
+    """
+    def placed(found: Column) -> Column:
+        sized = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)), lambda hit, gap: F.length(hit) + F.length(gap))
+        ends = _let(sized, lambda sizes: _running(sizes, lambda a, b: a + b))
+        return F.when(F.size(found) > 0, F.zip_with(found, ends, lambda hit, end: F.struct(
+            (end - F.length(hit)).alias("start"), rank(hit).alias("rank"), end.alias("end")))).otherwise(F.array().cast(_SPANS))
+
+    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
-def _ranked(kind: str):
+def _ranked(kind: str) -> Callable[[Column], Column]:
     return lambda hit: F.lit(KINDS.index(kind))
 
 
+def _assign_rank(hit: Column) -> Column:
+    """-1 where the assigned value is too short to be a secret."""
+    return F.when(F.length(F.regexp_extract(hit, f"^{ASSIGN}$", 2)) >= 6, KINDS.index("assign")).otherwise(-1)
+
+
 def _weak_rank(hit: Column) -> Column:
     return (F.when(hit.contains("://"), KINDS.index("endpoint"))
-            .when(F.length(hit) == 40, F.when(hit.rlike(f"^{IDENTIFIER}$"), KINDS.index("identifier")).otherwise(KINDS.index("key")))
-            .otherwise(KINDS.index("identifier")))
+            .when(hit.rlike("^[A-Za-z0-9+/_]+=*$"), KINDS.index("key")).otherwise(KINDS.index("identifier")))
 
 
-def _of(spans: str, *kinds: str) -> Column:
-    ranks = [KINDS.index(k) for k in kinds]
-    return F.filter(spans, lambda s: s["rank"].isin(ranks))
+def _scopes(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """Numbers of the two scopes that hold the start of each span of these kinds."""
+    own = F.filter(spans, lambda s: s["rank"].isin([KINDS.index(k) for k in kinds]))
+    first = lambda s: F.floor(s["start"] / SCOPE).cast("int")
+    return F.array_distinct(F.flatten(F.transform(own, lambda s: F.array(first(s), first(s) + 1))))
 
 
-def _scopes(spans: Column) -> Column:
-    """Numbers of the scopes that hold the start of a span."""
-    return F.array_distinct(F.flatten(F.transform(
-        spans, lambda s: F.array(F.floor(s["start"] / SCOPE), F.floor(s["start"] / SCOPE) - 1))))
+def _linked(base: Column, weak: Column) -> Column:
+    """The weak candidates of which a scope also holds a complementary part."""
+    def near(shared: Column) -> Column:
+        flags = F.flatten(F.transform(shared, lambda scope, i: F.concat(
+            F.array_repeat(F.lit(False), scope - F.coalesce(F.get(shared, i - 1), F.lit(-1)) - 1), F.array(F.lit(True)))))
+        at = lambda s: F.floor(s["start"] / SCOPE).cast("int")
+        return F.when(F.size(shared) > 0, _let(flags, lambda flag: F.filter(
+            weak, lambda s: F.coalesce(F.get(flag, at(s)), F.lit(False)) | F.coalesce(F.get(flag, at(s) + 1), F.lit(False)))))
+
+    shared = _let(F.concat(base, weak), lambda every: F.array_sort(F.array_intersect(_scopes(every, SECRETS), _scopes(every, COMPLEMENTS))))
+    return F.coalesce(F.when(F.size(weak) > 0, _let(shared, near)), F.array().cast(_SPANS))
 
 
 def with_credentials(docs: DataFrame) -> DataFrame:
@@ -72,32 +105,16 @@ def with_credentials(docs: DataFrame) -> DataFrame:
     Each is an array of (start, rank, end) by start: code points, end exclusive,
     ``rank`` the place in ``KINDS``. Base spans stand alone; linked ones are
     weak candidates next to a complementary part. Overlaps between kinds stay.
-    Null and empty texts have none.
+    Null and empty texts have none. The time for a text grows little faster
+    than its length, however many matches it holds.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumns({
-        "_assign": F.regexp_extract_all(text, F.lit(ASSIGN), 0),
-        "_access": F.when(text.contains("AKIA"), F.regexp_extract_all(text, F.lit(ACCESS), 0)).otherwise(F.array().cast("array<string>")),
-        "_hex": F.regexp_extract_all(text, F.lit(HEX), 0),
-        "_weak": F.regexp_extract_all(text, F.lit(WEAK), 0),
-    })
-    assign = _spans(text, ASSIGN, F.col("_assign"), lambda hit: F.when(
-        F.length(F.regexp_extract(hit, f"^{ASSIGN}$", 2)) >= 6, KINDS.index("assign")).otherwise(-1))
-    placed = found.withColumns({
-        "base_spans": F.array_sort(F.concat(F.filter(assign, lambda s: s["rank"] >= 0),
-                                            _spans(text, ACCESS, F.col("_access"), _ranked("access")),
-                                            _spans(text, HEX, F.col("_hex"), _ranked("hex")))),
-        "_weak_spans": _spans(text, WEAK, F.col("_weak"), _weak_rank),
-    })
-    every = F.concat("base_spans", "_weak_spans")
-    parted = placed.withColumn("_all", every)
-    secrets, others = _scopes(_of("_all", "assign", "hex", "key")), _scopes(_of("_all", "access", "identifier", "endpoint"))
-    joined = parted.withColumn("_shared", F.when(F.size("_weak_spans") > 0, F.array_intersect(secrets, others)))
-    near = lambda s: (F.array_contains("_shared", F.floor(s["start"] / SCOPE))
-                      | F.array_contains("_shared", F.floor(s["start"] / SCOPE) - 1))
-    return (joined.withColumn("linked_spans", F.when(F.size("_shared") > 0, F.array_sort(F.filter("_weak_spans", near)))
-                              .otherwise(F.array().cast(_SPANS)))
-            .drop("_assign", "_access", "_hex", "_weak", "_weak_spans", "_all", "_shared"))
+    base = F.array_sort(F.concat(
+        F.filter(_spans(text, ASSIGN, _assign_rank), lambda s: s["rank"] >= 0),
+        F.when(text.contains("AKIA"), _spans(text, ACCESS, _ranked("access"))).otherwise(F.array().cast(_SPANS)),
+        _spans(text, HEX, _ranked("hex"))))
+    return docs.withColumn("base_spans", base).withColumn(
+        "linked_spans", _let(_spans(text, WEAK, _weak_rank), lambda weak: _linked(F.col("base_spans"), weak)))
 
 
 def spans_text(spans: Column) -> Column:
@@ -106,22 +123,31 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ",")
 
 
+def _without(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of each of the sorted ``spans``; overlapping ones get one mark."""
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / _PIECE).cast("int"), F.floor((end - 1) / _PIECE).cast("int")
+        return F.when(end > start, F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""),
+                                               start % _PIECE + 1, end - start)).otherwise(F.lit(""))
+
+    def joined(pieces: Column) -> Column:
+        reached = F.concat(F.array(F.lit(0)), _let(F.transform(spans, lambda s: s["end"]), lambda ends: _running(ends, F.greatest)))
+        # One more end than spans: the last, without a span, leads the rest of the text.
+        return F.array_join(F.zip_with(spans, reached, lambda s, at: F.when(s.isNull(), cut(pieces, at, F.length(text))).when(
+            s["start"] >= at, F.concat(cut(pieces, at, s["start"]), F.lit(mark))).otherwise(F.lit(""))), "")
+
+    return _let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0)), joined)
+
+
 def redacted(docs: DataFrame, mark: str = "[redacted]") -> DataFrame:
     """``docs`` with each credential in ``text`` replaced by ``mark``; ``n_chars``, if there, follows the new text.
 
     Overlapping spans are replaced once. Texts without credentials stay as they are, null ones too.
     """
-    found = with_credentials(docs).withColumn("_spans", F.array_sort(F.concat("base_spans", "linked_spans")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        fresh = F.when(span["start"] >= done["at"], F.concat(
-            F.substring("text", done["at"] + 1, span["start"] - done["at"]), F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.array_append(done["parts"], fresh).alias("parts"))
-
-    clean = F.aggregate("_spans", start, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring("text", done["at"] + 1, F.length("text"))))
-    out = found.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = with_credentials(rows).select("row", "text", F.array_sort(F.concat("base_spans", "linked_spans")).alias("spans"))
+    clean = found.select("row", F.size("spans").alias("n"), F.when(
+        F.size("spans") > 0, _without(F.col("text"), F.col("spans"), mark)).otherwise(F.col("text")).alias("text"))
+    changed = {"text": F.col("text"),
+               "n_chars": F.when(F.col("n") > 0, F.length("text").cast("long")).otherwise(F.col("row")["n_chars"]) if "n_chars" in docs.columns else None}
+    return clean.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
