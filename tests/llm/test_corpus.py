@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rotaflow.llm import quality, toxicity
+from rotaflow.llm import benchmark_leaks, quality, toxicity
 from rotaflow.llm.benchmark_leaks import find_leaks
 from rotaflow.llm.bpe import decoded, encoded
 from rotaflow.llm.components import connected_components
@@ -100,15 +100,19 @@ def test_near_copies_match_brute_force(docs, texts, nothing):
     assert near_copy_groups(nothing).count() == 0
 
 
-def test_leaks_match_brute_force(spark, docs, texts, nothing):
+def test_leaks_match_brute_force(spark, docs, texts, nothing, monkeypatch):
     rng = random.Random(5)
     items = {i: " ".join(texts[k].split()[:n]) for i, (k, n) in enumerate([(0, 12), (0, 60), (0, 190), (33, 25), (33, 900), (30, 5)])}
-    items |= {10: prose(rng, 30), 11: None, 12: "", 13: "one two"}
+    items |= {10: prose(rng, 30), 11: None, 12: "", 13: "one two", 14: " ".join(texts[33].split()[700:703])}
     table = spark.createDataFrame([*items.items(), (0, items[0])], "item_id long, text string")
+    padded = lambda t: f" {' '.join((t or '').lower().split())} "
     expected = {(d, i) for d, t in enumerate(texts) for i, x in items.items()
-                if shingles(x) and len(shingles(x) & shingles(t)) >= 0.75 * len(shingles(x))}
+                if shingles(x) and (len(shingles(x) & shingles(t)) >= 0.75 * len(shingles(x)) or len(x.split()) < 5 and padded(x) in padded(t))}
     found = [(r.doc_id, r.item_id) for r in find_leaks(docs, table).collect()]
-    assert set(found) == expected and len(found) == len(expected)
+    assert set(found) == expected and len(found) == len(expected) and {i for _, i in found} >= {13, 14}
+    monkeypatch.setattr(benchmark_leaks, "BROADCAST_ROWS", 0)
+    longer = {(r.doc_id, r.item_id) for r in find_leaks(docs, table, min_words=5).collect()}
+    assert longer == {(d, i) for d, i in expected if i < 13}, "a table too large to be sent gives the same"
     assert find_leaks(nothing, table).count() == 0 and find_leaks(docs, table.limit(0)).count() == 0
 
 
