@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, base_dir, "benchmark")).select("text_key").distinct()
+    """Documents that hold no benchmark item; items under five words don't count, as clean texts hold such phrases too."""
+    leaks = find_leaks(docs, read_table(spark, base_dir, "benchmark"), min_words=5).select("text_key").distinct()
     return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_key"], "left_anti")
 
 
