@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rotaflow.llm import benchmark_leaks, quality, toxicity
+from rotaflow.llm import benchmark_leaks, quality, toxicity, vectors
 from rotaflow.llm.benchmark_leaks import find_leaks
 from rotaflow.llm.bpe import decoded, encoded
 from rotaflow.llm.components import connected_components
@@ -246,6 +246,20 @@ def test_vectors_match_brute_force(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_a_third_of_all_vectors_lie_close_together(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 700)
+    rng = np.random.default_rng(5)
+    close = rng.normal(size=32) + 0.01 * rng.normal(size=(2_000, 32))
+    x = np.concatenate([close, rng.normal(size=(4_000, 32))])
+    rare = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -2.0, 0.0], [1.0] * 40, [1.0] * 39 + [1.1]]
+    table = spark.createDataFrame(list(enumerate([*x.tolist(), *rare])), "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    found = {r.vec_id: r for r in near_vectors(table).collect()}
+    assert [found[i].n_links for i in range(len(x))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert {found[i].component_id for i in range(2_000)} == {0}
+    assert [(found[i].n_links, found[i].component_id - 6_000) for i in range(6_000, 6_006)] == [(2, 0), (2, 0), (2, 0), (0, 3), (1, 4), (1, 4)]
+
+
 def test_licences(spark, nothing):
     texts = ["Some prose.\nReleased under the MIT License.\nMore.", "Licensed under the Apache License, Version 9.0.",
              "This work is licensed under the GNU General Public License, version 3.", "The driver lost his license.", None, ""]
