@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaflow import config
-from rotaflow.operators import (domains, filters, history, identity, people, quality, reports, roster, scheduling,
-                                stats, versions)
+from rotaflow.operators import (domains, filters, history, identity, people, planning, quality, reports, roster,
+                                scheduling, stats, versions)
 from rotaflow.operators.roster import CLEAN_COLUMNS
 from rotaflow.plans.context import RosterContext
 from rotaflow.sinks import writers
@@ -553,6 +553,12 @@ def staffing_suggestions(spark, base_dir):
     return scheduling.staffing_suggestions(c.t.staffing_requests, c.assignments, c.t.person_sheet)
 
 
+def month_staffing_plan(spark, base_dir, year_month=YEAR_MONTH):
+    """One joint plan for a month's vacant core roles, which books nobody twice on a date."""
+    c = _ctx(spark, base_dir)
+    return planning.month_staffing_plan(c.clean, c.assignments, c.t.person_sheet, identity.alias_dim(c.aliases), year_month)
+
+
 # ---- reports and history -------------------------------------------------------------------
 
 def week_overview(spark, base_dir, as_of=AS_OF, which="next"):
