@@ -91,38 +91,53 @@ def staffing_suggestions(requests: DataFrame, assignments: DataFrame, person_she
     serving that week -30 else +10; under 5 dates +20, under 10 +10, else -10;
     last served under 7 days before -20, under 14 -10, else +10; notes holding
     the role or the preferred mark +15; already serving that week -30. Scores
-    above 0 are kept. Ranking uses ``row_number() <= top`` so each request's
-    candidates are cut before the final shuffle.
+    above 0 are kept.
+
+    Only the notes depend on the role asked for, so people are scored once for
+    each roster and date, not for each request. As notes only add to a score,
+    the best for a role are among the best of the date and those whose notes
+    name the role.
     """
     stats = volunteer_stats(assignments).select("sheet_id", "person_id", "person_name", "slots", "dates",
                                                 "last_date", "first_seen")
     meta = person_metadata(person_sheet).select("person_id", "family", "has_interval", "start", "end", "notes")
     people = stats.join(meta, "person_id", "left")
-    req = requests.select("request_id", "sheet_id", F.col("service_date").alias("d"), F.col("role").alias("req_role"))
+    asked = requests.select("request_id", "sheet_id", F.col("service_date").alias("d"), F.col("role").alias("req_role"))
+    needs = asked.select("sheet_id", "d", "req_role").distinct()
+    dates = needs.groupBy("sheet_id", "d").agg(F.bool_or(F.col("req_role") == "").alias("any_role"))  # any notes hold an empty role
 
-    week = req.select("request_id", "sheet_id", F.explode(F.sequence(F.date_sub("d", 6), F.col("d"))).alias("service_date"))
+    week = dates.select("sheet_id", "d", F.explode(F.sequence(F.date_sub("d", 6), F.col("d"))).alias("service_date"))
     on_duty = (assignments.filter(F.col("in_core")).select("sheet_id", "service_date", "person_id").distinct())
-    serving = week.join(on_duty, ["sheet_id", "service_date"]).select("request_id", "person_id").distinct()
+    serving = week.join(on_duty, ["sheet_id", "service_date"]).select("sheet_id", "d", "person_id").distinct()
     fam = meta.filter(F.col("family") != "").select("person_id", "family")
-    families_serving = serving.join(fam, "person_id").select("request_id", "family").distinct()
+    families_serving = serving.join(fam, "person_id").select("sheet_id", "d", "family").distinct()
 
-    pairs = req.join(people, "sheet_id")
-    pairs = (pairs.join(serving.withColumn("serving", F.lit(True)), ["request_id", "person_id"], "left")
-             .join(families_serving.withColumn("family_serving", F.lit(True)), ["request_id", "family"], "left"))
+    pairs = (dates.join(people, "sheet_id")
+             .join(serving.withColumn("serving", F.lit(True)), ["sheet_id", "d", "person_id"], "left")
+             .join(families_serving.withColumn("family_serving", F.lit(True)), ["sheet_id", "d", "family"], "left"))
     inside = unavailable_on(F.col("d"))
     has_family = F.coalesce(F.col("family"), F.lit("")) != ""
     since = F.datediff("d", "last_date")
     notes = F.coalesce(F.col("notes"), F.lit(""))
+    preferred = notes.contains(config.PREFERRED_NOTE)
     score = (F.lit(50)
              + F.when(inside, -100).otherwise(10)
              + F.when(has_family, F.when(F.coalesce("family_serving", F.lit(False)), -30).otherwise(10)).otherwise(0)
              + F.when(F.col("dates") < 5, 20).when(F.col("dates") < 10, 10).otherwise(-10)
              + F.when(F.col("last_date").isNull(), 0).when(since < 7, -20).when(since < 14, -10).otherwise(10)
-             + F.when(notes.contains(F.col("req_role")) | notes.contains(config.PREFERRED_NOTE), 15).otherwise(0)
+             + F.when(preferred, 15).otherwise(0)
              + F.when(F.coalesce("serving", F.lit(False)), -30).otherwise(0))
-    scored = pairs.select("request_id", "person_id", "person_name", score.cast("int").alias("score"),
-                          (~inside).alias("is_available"), "slots", "first_seen").filter(F.col("score") > 0)
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.desc("slots"), "first_seen", "person_id")
-    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    scored = pairs.select("sheet_id", "d", "person_id", "person_name", score.cast("int").alias("score"),
+                          (~inside).alias("is_available"), "slots", "first_seen", notes.alias("notes"), preferred.alias("preferred"), "any_role")
+
+    best_first = [F.desc("score"), F.desc("slots"), "first_seen", "person_id"]
+    of_date = (scored.withColumn("date_rank", F.row_number().over(Window.partitionBy("sheet_id", "d").orderBy(*best_first)))
+               .filter((F.col("date_rank") <= top) | (F.col("notes") != "") | F.col("any_role")))
+    named = ~F.col("preferred") & F.col("notes").contains(F.col("req_role"))
+    fitting = (needs.join(of_date, ["sheet_id", "d"]).filter((F.col("date_rank") <= top) | named)
+               .withColumn("score", F.col("score") + F.when(named, 15).otherwise(0)).filter(F.col("score") > 0))
+    w = Window.partitionBy("sheet_id", "d", "req_role").orderBy(*best_first)
+    ranked = fitting.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    return (asked.join(ranked, ["sheet_id", "d", "req_role"])
             .select("request_id", F.col("rank").cast("int").alias("rank"), "person_id", "person_name", "score",
                     "is_available"))
