@@ -51,6 +51,12 @@ def test_parts_of_any_length_are_linked(spark):
     assert [r[0] for r in found.orderBy("doc_id").select(spans_text(F.col("linked_spans"))).collect()] == ["identifier:0:20,key:32:120", ""]
 
 
+def test_names_of_secrets_are_found_in_every_case_of_their_letters(spark):
+    texts = ["PaSsWoRd=hunter22", "pa\u017fsword=hunter22", "to\u212aen: hunter22", "token=hunter\u212a\u017f2"]
+    found = with_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r[0] for r in found.orderBy("doc_id").select(spans_text(F.col("base_spans"))).collect()] == [f"assign:0:{len(t)}" for t in texts]
+
+
 def test_very_many_matches_and_clashing_names(spark):
     text = " ".join(["0af3" * 7 + " user: someone"] * 20_000)
     rows = spark.createDataFrame([(text, "kept", 5, "row"), (None, None, None, None)], "text string, _hex string, n_chars long, row string")
