@@ -11,7 +11,7 @@ from builders import T0, aliases, registry, sheet_rows
 from rotaflow import config
 from rotaflow.operators import domains, filters, roster
 from rotaflow.sinks import writers
-from rotaflow.sources.tables import read_table
+from rotaflow.sources.tables import Tables, read_table
 
 ROWS = [["主日日期", "讲道标题", "詩歌", "讲员", "音控"], ["2025-11-02", "Hope", "Rise、Shine", "Ann", "Bo"], ["TBD", "-", "", "", "Cy"], ["2024-12-29", "Joy", "", "Ann", ""]]
 
@@ -49,6 +49,23 @@ def test_envelopes_hold_each_years_records_in_sheet_order(spark, worked, scratch
     assert "service_date" in undated and undated["service_date"] is None and undated["reading"] == {"id": "", "name": ""}
 
 
+def test_rows_of_older_exports_are_dropped_where_they_are_read(spark, small_dir, capsys):
+    t = Tables(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        roster.roster_rows(t.sheet_rows, t.sheet_registry, t.header_map).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_only_the_slots_asked_for_are_looked_up(spark, small_dir):
+    decoded = roster.roster_rows(sheet_rows(spark, [(1, 7, T0, T0, ROWS)]), registry(spark, [(7, 1)]), read_table(spark, small_dir, "header_map"))
+    found = roster.assignments(decoded, aliases(spark, [(1, "Ann", "p_ann", "Ann Lee")]), ("preacher",)).collect()
+    assert [(r.source_row, r.slot, r.person_name) for r in sorted(found)] == [(2, "preacher", "Ann Lee"), (4, "preacher", "Ann Lee")]
+
+
 def test_pages_follow_the_order_of_all_rows(spark):
     rows = [(sheet, row, None) for sheet in (1, 3, 4, 9) for row in range(2, 2 + 5 * sheet)]
     clean = spark.createDataFrame(rows, "sheet_id long, source_row int, service_date date").repartition(5)
