@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import T0, aliases, registry, sheet_rows
 from rotaflow import config
@@ -49,6 +50,15 @@ def test_envelopes_hold_each_years_records_in_sheet_order(spark, worked, scratch
     assert "service_date" in undated and undated["service_date"] is None and undated["reading"] == {"id": "", "name": ""}
 
 
+def test_envelopes_of_many_sheets_share_their_files(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "envelopes")
+    docs = spark.range(-3, 60).select(F.col("id").alias("sheet_id"), F.lit(2025).alias("year"), F.lit('{"metadata":{"sheet_id":1}}').alias("document"))
+    writers.export_envelopes(docs.coalesce(2), path)
+    found = writers.read_envelopes(spark, path)
+    assert len(found.inputFiles()) <= 2
+    assert sorted(map(tuple, found.select("sheet_id", "year", "document").collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_rows_of_older_exports_are_dropped_where_they_are_read(spark, small_dir, capsys):
     t = Tables(spark, small_dir)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
