@@ -7,17 +7,24 @@ scriptures keep to one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotaflow import config
 from rotaflow.functions.text import clean_text, display_name, match_key
-from rotaflow.sources.sheets import current_exports, sheet_cells
+from rotaflow.sources.sheets import current_rows, sheet_cells
 
 SHARED = 0.5               # of a people column's cells have a name that other columns have too
 LONGEST = 40               # characters of a name
 
 
+def _undated(part: Column) -> Column:
+    undated = part
+    for pattern in config.NAME_DATE_PATTERNS:
+        undated = F.regexp_replace(undated, "(?U)" + pattern, " ")
+    return F.when(part.rlike(r"(?U)\d"), undated).otherwise(part)
+
+
 def written_names(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Texts that may be names in the current exports, with their number by sheet and column.
 
@@ -25,16 +32,14 @@ def written_names(sheet_rows: DataFrame, registry: DataFrame) -> DataFrame:
     parts and numbers after it go; what is left needs letters and no digits.
     Placeholders are nobody.
     """
-    current = current_exports(sheet_rows).select("snapshot_id")
-    cells = sheet_cells(sheet_rows.join(current, "snapshot_id", "left_semi"), registry)
-    parts = cells.select("sheet_id", "header", F.explode(F.split(clean_text("value"), f"[{''.join(config.NAME_SEPARATORS)}]")).alias("part"))
-    undated = F.col("part")
-    for pattern in config.NAME_DATE_PATTERNS:
-        undated = F.regexp_replace(undated, "(?U)" + pattern, " ")
+    cells = sheet_cells(current_rows(sheet_rows), registry)
+    texts = cells.groupBy("sheet_id", "header", "value").agg(F.count(F.lit(1)).alias("n"))  # most are written many times
+    parts = F.split(clean_text("value"), f"[{''.join(config.NAME_SEPARATORS)}]")
+    # Made within the array, each name is made once, however often the conditions below use it.
+    names = texts.select("sheet_id", "header", "n", F.explode(F.transform(F.transform(parts, _undated), display_name)).alias("name"))
     nobody = [text.lower() for text in (*config.PLACEHOLDERS, *config.UNDECIDED)]
-    names = parts.select("sheet_id", "header", display_name(undated).alias("name"))
     return (names.where(F.col("name").rlike(r"^[^0-9]*\p{L}[^0-9]*$") & F.length("name").between(2, LONGEST) & ~F.lower("name").isin(nobody))
-            .groupBy("sheet_id", "header", "name").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("sheet_id", "header", "name").agg(F.sum("n").alias("n")))
 
 
 def seed_aliases(names: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from builders import T0, aliases, registry, sheet_rows
 from rotaflow import config
 from rotaflow.operators import domains, filters, roster
 from rotaflow.sinks import writers
+from rotaflow.sources.mining import written_names
 from rotaflow.sources.tables import Tables, read_table
 
 ROWS = [["主日日期", "讲道标题", "詩歌", "讲员", "音控"], ["2025-11-02", "Hope", "Rise、Shine", "Ann", "Bo"], ["TBD", "-", "", "", "Cy"], ["2024-12-29", "Joy", "", "Ann", ""]]
@@ -76,6 +77,14 @@ def test_only_the_slots_asked_for_are_looked_up(spark, small_dir):
     assert [(r.source_row, r.slot, r.person_name) for r in sorted(found)] == [(2, "preacher", "Ann Lee"), (4, "preacher", "Ann Lee")]
 
 
+def test_mined_names_are_cleaned_once_and_counted_as_often_as_written(spark, capsys):
+    rows = [["Host", "Guest"], ["Ann 3/4/2025", "Bo、Ann"], ["Ann 3/4/2025", "-"], ["Bo (new)", "Cy 2"]]
+    names = written_names(sheet_rows(spark, [(1, 7, T0, T0, rows)]), registry(spark, [(7, 1)]))
+    assert {(r.header, r.name, r.n) for r in names.collect()} == {("Host", "Ann", 2), ("Host", "Bo", 1), ("Guest", "Bo", 1), ("Guest", "Ann", 1), ("Guest", "Cy", 1)}
+    names.explain()
+    assert not any("regexp_replace" in line for line in capsys.readouterr().out.splitlines() if "Filter" in line)
+
+
 def test_pages_follow_the_order_of_all_rows(spark):
     rows = [(sheet, row, None) for sheet in (1, 3, 4, 9) for row in range(2, 2 + 5 * sheet)]
     clean = spark.createDataFrame(rows, "sheet_id long, source_row int, service_date date").repartition(5)
