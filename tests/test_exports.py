@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from builders import T0, aliases, registry, sheet_rows
 from rotaflow import config
 from rotaflow.operators import domains, filters, roster
-from rotaflow.sinks import writers
+from rotaflow.sinks import runs, writers
 from rotaflow.sources.mining import written_names
 from rotaflow.sources.tables import Tables, read_table
 
@@ -60,6 +60,11 @@ def test_envelopes_of_many_sheets_share_their_files(spark, scratch_dir):
     assert sorted(map(tuple, found.select("sheet_id", "year", "document").collect())) == sorted(map(tuple, docs.collect()))
 
 
+def test_runs_are_written_as_their_rows_are_dealt_out(spark, scratch_dir):
+    runs.write_run(spark.range(9).repartition(3), scratch_dir, 1)
+    assert len(spark.read.parquet(f"{scratch_dir}/run=1").inputFiles()) == 3
+
+
 def test_rows_of_older_exports_are_dropped_where_they_are_read(spark, small_dir, capsys):
     t = Tables(spark, small_dir)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
