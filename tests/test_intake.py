@@ -98,3 +98,16 @@ def test_retention_counts_everyone_once(spark, small_dir):
             assert found.pop((sheet, q)) == expected
             seen, before = seen | now, now
     assert not found
+
+
+def test_only_current_exports_are_cleaned(spark, small_dir, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(jobs, "_written", lambda spark, table, name, out_dir: written.append(table))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        jobs.sheet_intake(spark, small_dir)
+        written[0].explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
