@@ -12,6 +12,7 @@ from builders import T0, aliases, registry, sheet_rows
 from rotaflow import config
 from rotaflow.operators import domains, filters, roster
 from rotaflow.sinks import runs, writers
+from rotaflow.sources import flat
 from rotaflow.sources.mining import written_names
 from rotaflow.sources.tables import Tables, read_table
 
@@ -65,6 +66,14 @@ def test_runs_are_written_as_their_rows_are_dealt_out(spark, scratch_dir):
     assert len(spark.read.parquet(f"{scratch_dir}/run=1").inputFiles()) == 3
 
 
+def test_exported_records_are_compressed_and_read_alike(spark, worked, scratch_dir):
+    written = writers.clean_export(*worked, scratch_dir, config.SLOTS)
+    found = [flat.read_export_csv(spark, written["csv"]), flat.read_export_json(spark, written["json"])]
+    assert all(name.endswith(".gz") for text in found for name in text.inputFiles())
+    expected = sorted(writers.export_rows(*worked, config.SLOTS).collect())
+    assert expected and all(sorted(text.collect()) == expected for text in found)
+
+
 def test_rows_of_older_exports_are_dropped_where_they_are_read(spark, small_dir, capsys):
     t = Tables(spark, small_dir)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
