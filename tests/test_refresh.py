@@ -9,7 +9,7 @@ from builders import T0, aliases, registry, sheet_rows
 
 from pyspark.sql import functions as F
 
-from rotaflow.operators import domains, roster
+from rotaflow.operators import domains, quality, roster
 from rotaflow.plans import jobs
 from rotaflow.plans.batch_refresh import refresh_sheets, refreshed
 from rotaflow.sinks.writers import publish_by_year, published_slices, read_dataset
@@ -109,3 +109,11 @@ def test_clean_roster_and_assignments_are_written(spark, small_dir, scratch_dir)
     assert jobs.roster_clean(spark, small_dir, out_dir=clean, run_ts=T0).count() == spark.read.parquet(clean).count() > 0
     assert [r.updated_at for r in spark.read.parquet(clean).select("updated_at").distinct().collect()] == [T0]
     assert jobs.roster_assignments(spark, small_dir, out_dir=filled).count() == spark.read.parquet(filled).count() > 0
+
+
+def test_rows_without_copies_are_not_dealt_out_again_for_fingerprints(spark, capsys):
+    rows, known = sheet_rows(spark, [OLD, NEW]), registry(spark, [(3, 1)])
+    found = quality.snapshot_fingerprints(rows, known, once=False)
+    assert sorted(found.collect()) == sorted(quality.snapshot_fingerprints(rows, known).collect())
+    found.explain()
+    assert "REPARTITION_BY_COL" not in capsys.readouterr().out
