@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotaflow import config
-from rotaflow.functions.text import clean_text, match_key
+from rotaflow.functions.text import match_key
 from rotaflow.operators.identity import alias_dim
 from rotaflow.operators.roster import slot_values
-from rotaflow.sources.sheets import pick_value
 
 
 def _no_names() -> Column:
@@ -59,9 +58,8 @@ def assignment_changes(rows: DataFrame, exports: DataFrame, aliases: DataFrame)
 
 
 def core_roles_filled(slots: Column) -> Column:
-    """Whether every core role has somebody in one of its slots, for a decoded row."""
-    filled = F.filter(slots, lambda s: clean_text(pick_value(s["cols"])) != "")
-    roles = F.transform(filled, lambda s: F.regexp_replace(s["slot"], r"_\d+$", ""))
+    """Whether every core role has somebody in one of its slots, given a decoded row's filled slots."""
+    roles = F.transform(slots, lambda s: F.regexp_replace(s["slot"], r"_\d+$", ""))
     wanted = F.array(*[F.lit(role) for role in config.CORE_ROLES])
     return F.coalesce(F.size(F.array_except(wanted, roles)) == 0, F.lit(False))
 

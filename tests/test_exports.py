@@ -85,6 +85,12 @@ def test_rows_of_older_exports_are_dropped_where_they_are_read(spark, small_dir,
     assert joins and all("BroadcastHashJoin" in line for line in joins)
 
 
+def test_rows_carry_only_their_filled_slots(spark, small_dir):
+    decoded = roster.roster_rows(sheet_rows(spark, [(1, 7, T0, T0, ROWS)]), registry(spark, [(7, 1)]), read_table(spark, small_dir, "header_map"))
+    found = {r.source_row: [(s.slot, s.written) for s in r.slots] for r in decoded.collect()}
+    assert found == {2: [("preacher", "Ann"), ("audio", "Bo")], 3: [("audio", "Cy")], 4: [("preacher", "Ann")]}
+
+
 def test_only_the_slots_asked_for_are_looked_up(spark, small_dir):
     decoded = roster.roster_rows(sheet_rows(spark, [(1, 7, T0, T0, ROWS)]), registry(spark, [(7, 1)]), read_table(spark, small_dir, "header_map"))
     found = roster.assignments(decoded, aliases(spark, [(1, "Ann", "p_ann", "Ann Lee")]), ("preacher",)).collect()
