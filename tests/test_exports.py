@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from builders import T0, aliases, registry, sheet_rows
 from rotaflow import config
 from rotaflow.operators import domains, filters, roster
+from rotaflow.plans import jobs
 from rotaflow.sinks import runs, writers
 from rotaflow.sources import flat
 from rotaflow.sources.mining import written_names
@@ -85,6 +86,12 @@ def test_rows_of_older_exports_are_dropped_where_they_are_read(spark, small_dir,
     assert joins and all("BroadcastHashJoin" in line for line in joins)
 
 
+def test_rosters_are_kept_as_tables_not_in_memory(spark, small_dir, capsys):
+    jobs.series_progression(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "InMemoryTableScan" not in plan and "rotaflow-kept" in plan
+
+
 def test_rows_carry_only_their_filled_slots(spark, small_dir):
     decoded = roster.roster_rows(sheet_rows(spark, [(1, 7, T0, T0, ROWS)]), registry(spark, [(7, 1)]), read_table(spark, small_dir, "header_map"))
     found = {r.source_row: [(s.slot, s.written) for s in r.slots] for r in decoded.collect()}
