@@ -9,7 +9,7 @@ from builders import T0, aliases, registry, sheet_rows
 
 from pyspark.sql import functions as F
 
-from rotaflow.operators import domains, quality, roster
+from rotaflow.operators import domains, quality, roster, stats
 from rotaflow.plans import jobs
 from rotaflow.plans.batch_refresh import refresh_sheets, refreshed
 from rotaflow.sinks.writers import publish_by_year, published_slices, read_dataset
@@ -117,3 +117,12 @@ def test_rows_without_copies_are_not_dealt_out_again_for_fingerprints(spark, cap
     assert sorted(found.collect()) == sorted(quality.snapshot_fingerprints(rows, known).collect())
     found.explain()
     assert "REPARTITION_BY_COL" not in capsys.readouterr().out
+
+
+def test_names_are_counted_before_they_are_looked_up(spark, small_dir):
+    written = [["2025-01-05", "Ann"], ["2025-01-12", "ANN"], ["2025-01-19", "Ann"], ["2025-01-26", "Cy"], ["2025-02-02", "-"]]
+    rows, known = sheet_rows(spark, [(1, 3, T0, T0, [HEADER, *written])]), aliases(spark, [(1, "ann", "p1", "Ann Lee")])
+    decoded = roster.roster_rows(rows, registry(spark, [(3, 1)]), read_table(spark, small_dir, "header_map"))
+    found = stats.counted_names(roster.slot_values(decoded), known).collect()
+    assert sorted(map(tuple, found)) == [(3, "Ann Lee", 3), (3, "Cy", 1)]
+    assert sorted(found) == sorted(stats.service_counts(roster.assignments(decoded, known)).collect())
