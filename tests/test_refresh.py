@@ -126,3 +126,11 @@ def test_names_are_counted_before_they_are_looked_up(spark, small_dir):
     found = stats.counted_names(roster.slot_values(decoded), known).collect()
     assert sorted(map(tuple, found)) == [(3, "Ann Lee", 3), (3, "Cy", 1)]
     assert sorted(found) == sorted(stats.service_counts(roster.assignments(decoded, known)).collect())
+
+
+def test_current_exports_are_refreshed_alike_without_looking_for_older_ones(spark, small_dir, scratch_dir):
+    tables = registry(spark, [(3, 1)]), read_table(spark, small_dir, "header_map"), aliases(spark, [(1, "Ann", "p1", "Ann Lee")])
+    every, newest = (os.path.join(scratch_dir, name) for name in ("every", "newest"))
+    summaries = [refresh_sheets(spark, sheet_rows(spark, [OLD, NEW]), *tables, every, T0).collect(),
+                 refresh_sheets(spark, sheet_rows(spark, [NEW]), *tables, newest, T0, current_only=True).collect()]
+    assert summaries[0] == summaries[1] and _tables(spark, every) == _tables(spark, newest)
