@@ -75,6 +75,26 @@ def test_exported_records_are_compressed_and_read_alike(spark, worked, scratch_d
     assert expected and all(sorted(text.collect()) == expected for text in found)
 
 
+def test_slots_are_brought_together_before_they_are_pivoted(spark, worked, capsys):
+    clean, filled = (spark.createDataFrame(table.collect(), table.schema) for table in worked)
+    writers.wide_slots(clean, filled, config.SLOTS).explain()
+    pivot = capsys.readouterr().out.split("REPARTITION_BY_COL")
+    assert len(pivot) == 2 and "Aggregate" in pivot[0] and "Aggregate" not in pivot[1]
+
+
+def test_exported_records_are_made_once(spark, worked, scratch_dir):
+    clean, filled = worked
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    writers.clean_export(clean.mapInPandas(counted, clean.schema), filled, scratch_dir, config.SLOTS)
+    assert made.value == clean.count() == 3
+
+
 def test_rows_of_older_exports_are_dropped_where_they_are_read(spark, small_dir, capsys):
     t = Tables(spark, small_dir)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
