@@ -87,11 +87,13 @@ def month_staffing_plan(clean: DataFrame, assignments: DataFrame, person_sheet:
     """
     gaps = vacancies(clean, assignments, year_month).select(
         "sheet_id", "source_row", "service_date", F.unix_date("service_date").alias("day"), F.posexplode("vacant_roles").alias("place", "role"))
-    here = assignments.join(gaps.select("sheet_id").distinct(), "sheet_id", "left_semi")
+    # One number a roster goes to every task, so the assignments aren't shuffled to find those of the rosters.
+    here = assignments.join(F.broadcast(gaps.select("sheet_id").distinct()), "sheet_id", "left_semi")
     month = F.to_date(F.lit(f"{year_month}-01"))
     day = F.when(F.col("service_date").between(F.date_sub(month, WEEK), F.last_day(month)), F.unix_date("service_date"))
-    days = here.groupBy("sheet_id", "person_id").agg(
-        F.collect_set(F.when(F.col("in_core"), day)).alias("core_days"), F.collect_set(day).alias("all_days"),
+    served = here.select("sheet_id", "person_id", "in_core", "role", day.alias("day")).repartition("sheet_id", "person_id")
+    days = served.groupBy("sheet_id", "person_id").agg(
+        F.collect_set(F.when(F.col("in_core"), F.col("day"))).alias("core_days"), F.collect_set("day").alias("all_days"),
         F.collect_set(F.when(F.col("in_core"), F.col("role"))).alias("roles"))
     away = F.col("has_interval")
     meta = person_metadata(person_sheet).select(

@@ -10,7 +10,7 @@ import random
 
 from builders import T0, person_sheet
 from rotaflow import config
-from rotaflow.operators import planning, scheduling
+from rotaflow.operators import planning, scheduling, stats
 
 ASSIGNED = ("sheet_id bigint, source_row int, service_date date, slot string, slot_order int, role string, "
             "person_id string, person_name string, in_core boolean")
@@ -49,3 +49,12 @@ def test_plan_matches_one_suggestion_after_the_other(spark):
                 filled += 1
                 served.append((1, row, day, role, 8, role, best.person_id, "proposed", True))
     assert filled >= 2
+
+
+def test_services_are_brought_together_before_they_are_sorted(spark, capsys):
+    served = spark.createDataFrame([(1, 2, SUNDAYS[0], "audio", 6, "audio", "p1", "name 1", True), (1, 1, SUNDAYS[1], "video", 7, "video", "p1", "first", True)], ASSIGNED)
+    found = stats.volunteer_stats(served)
+    found.explain()
+    plan = capsys.readouterr().out.split("REPARTITION_BY_COL")
+    assert len(plan) == 2 and "SortAggregate" in plan[0] and "SortAggregate" not in plan[1]
+    assert [(r.person_name, r.slots, r.dates, r.roles) for r in found.collect()] == [("first", 2, 2, {"audio": 1, "video": 1})]
